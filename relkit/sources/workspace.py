@@ -47,3 +47,28 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def new_attempt() -> str:
+    """A fresh, time-ordered folder name for one attempt at writing an output."""
+    import time
+
+    return f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_attempts(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """Attempt folders below ``folder`` whose ``marker`` output finished, oldest first.
+
+    An attempt stopped half-way never gets its marker's ``_SUCCESS`` and is ignored,
+    so readers only ever see complete outputs.
+    """
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("attempt-"):
+            if is_committed(spark, f"{folder.rstrip('/')}/{name}/{marker}"):
+                found.append(f"{folder.rstrip('/')}/{name}")
+    return sorted(found)
