@@ -1,8 +1,10 @@
 """The shared folder jobs write their tables to.
 
-Jobs never invent a machine-local folder: outputs go below the folder the cluster names
-in ``spark.checkpoint.dir`` (or the checkpoint directory set on the SparkContext), which
-every executor can reach. A job that needs a folder and finds neither fails loudly.
+Jobs never invent a machine-local folder on a cluster: outputs go below the folder the
+cluster names in ``spark.checkpoint.dir`` (or the checkpoint directory set on the
+SparkContext), which every executor can reach. A cluster job that finds neither fails
+loudly; only a ``local[...]`` session, whose executors share one machine, gets a fresh
+folder of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder to share: give it its own,
+        # once, and record it on the session so every later job uses the same one.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="relkit-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a location every executor can reach."
