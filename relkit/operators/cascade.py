@@ -13,7 +13,7 @@ of each removal on its own is computed in one set-based job instead of a loop.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,12 +26,16 @@ def cascade_removed(
     tables: dict[str, DataFrame],
     requested: dict[str, DataFrame],
     tags: Sequence[str] = (),
+    materialize: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Rows removed from each table, requested rows included.
 
     ``requested[name]`` holds the requested keys of table ``name`` in a column ``id``
     (plus the ``tags`` columns, if any). The result holds, per table, the removed
     distinct rows with all their columns (plus tags): one row per removal and row.
+
+    ``materialize(name, removed)`` may store each level and return it read back, so
+    the children's joins start from stored rows instead of recomputing the parents.
     """
     tags = list(tags)
     how = "inner" if tags else "left_semi"
@@ -65,4 +69,6 @@ def cascade_removed(
                 *[F.lit(None).cast("string").alias(t) for t in tags], *df.columns
             )
         removed[name] = union.dropDuplicates([*tags, spec.copy_key])
+        if materialize is not None:
+            removed[name] = materialize(name, removed[name])
     return removed

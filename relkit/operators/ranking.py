@@ -7,10 +7,13 @@ moves every row of that group into a single task. ``dense_positions`` instead:
    slice of the overall order and a hot group is split across many partitions;
 2. numbers rows within each (partition, group) slice with a window keyed by both,
    which is spread evenly across tasks;
-3. counts each slice (one small row per slice) and takes, per group, a running sum of
+3. stores the numbered slices once in the shared folder: partition ids and sampled
+   range bounds are not repeatable between two evaluations of a shuffled input, so
+   sizes and positions must both come from the same stored rows;
+4. counts each slice (one small row per slice) and takes, per group, a running sum of
    the slice sizes in partition order -- a table with about one row per group plus
    one per partition;
-4. adds that offset back with a join on (partition, group).
+5. adds that offset back with a join on (partition, group).
 
 The order must be total (end it with a unique column); positions are then independent
 of how the input is split or stored.
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relkit.sources.workspace import materialized
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,9 +51,12 @@ def dense_positions(
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
         "__part", F.spark_partition_id()
     )
-    local = ranged.withColumn(
-        "__local",
-        F.row_number().over(Window.partitionBy("__part", *group).orderBy(*order_cols)),
+    local = materialized(
+        ranged.withColumn(
+            "__local",
+            F.row_number().over(Window.partitionBy("__part", *group).orderBy(*order_cols)),
+        ),
+        "positions",
     )
     sizes = local.groupBy("__part", *group).agg(F.max("__local").alias("__size"))
     before = (

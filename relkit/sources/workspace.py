@@ -82,3 +82,16 @@ def committed_attempts(spark: SparkSession, folder: str, marker: str) -> list[st
             if is_committed(spark, f"{folder.rstrip('/')}/{name}/{marker}"):
                 found.append(f"{folder.rstrip('/')}/{name}")
     return sorted(found)
+
+
+def materialized(df, label: str):
+    """Write ``df`` once below the shared folder and return it read back.
+
+    Used where a plan must see one single evaluation of a step that is not
+    repeatable row for row (partition ids, sampled range bounds): every later use
+    reads the same stored rows, and a lost executor cannot change them.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
