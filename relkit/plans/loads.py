@@ -16,6 +16,7 @@ see, and a rerun skips tables whose load already completed.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from relkit.functions.dates import strict_iso_date
 from relkit.operators.validation import classify_rows
 from relkit.plans.domain import load_row_rules
 from relkit.sources.tables import LOAD_ORDER, SCHEMAS, TABLES, read_raw_tables, references_of
-from relkit.sources.workspace import committed_attempts, job_folder, new_attempt
+from relkit.sources.workspace import committed_attempts, job_folder, list_folders, new_attempt
 
 # Columns whose trailing blanks are removed in the stored table.
 STORED_TRIMS: dict[str, tuple[str, ...]] = {
@@ -203,6 +204,85 @@ def rejection_counts(load_results: DataFrame) -> DataFrame:
     )
 
 
+# --- incremental loads ------------------------------------------------------------
+
+# Where the first run of the incremental application load stops: rows received before
+# this instant (UTC) belong to run 1, all others to run 2.
+INCREMENTAL_CUTOFF = datetime(2022, 7, 1, tzinfo=timezone.utc)
+
+
+def stored_parent_keys(raw: dict[str, DataFrame], names, folder: str) -> dict[str, DataFrame]:
+    """Accepted keys of ``names`` (validated against their own parents), stored once
+    below ``folder`` and read back, so every later batch checks against the same keys."""
+    spark = next(iter(raw.values())).sparkSession
+    out = {}
+    classified = None
+    for name in names:
+        path = f"{folder}/parents/{name}"
+        done = committed_attempts(spark, path, "keys")
+        if not done:
+            classified = classified or classify_all(raw, names)
+            attempt = f"{path}/{new_attempt()}"
+            accepted_keys_of(name, classified[name]).write.parquet(f"{attempt}/keys")
+            done = [attempt]
+        out[name] = spark.read.parquet(f"{done[0]}/keys")
+    return out
+
+
+def completed_runs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Run label -> attempt folder of each run whose stored output finished."""
+    fs_runs = f"{folder}/runs"
+    out = {}
+    for label in list_folders(spark, fs_runs):
+        done = committed_attempts(spark, f"{fs_runs}/{label}", "stored")
+        if done:
+            out[label] = done[0]
+    return out
+
+
+def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
+                 folder: str, label: str) -> str:
+    """Load one batch of feed ``name`` on top of the runs already stored in ``folder``.
+
+    Rows whose key an earlier run already stored or quarantined give nothing new.
+    The run writes report, quarantine and stored rows into a fresh attempt folder of
+    its own; stored rows are written last and mark the run complete. A run whose
+    label already completed is not repeated, so a rerun after a stop adds nothing
+    twice and a stopped attempt is simply ignored.
+    """
+    spark = batch.sparkSession
+    runs = completed_runs(spark, folder)
+    if label in runs:
+        return runs[label]
+    spec = TABLES[name]
+    classified = classify_table(name, batch, parent_keys)
+    if runs:
+        seen = reduce(lambda a, b: a.unionByName(b), [
+            spark.read.parquet(f"{f}/report").select(spec.key) for f in runs.values()
+        ])
+        classified = classified.join(seen, spec.key, "left_anti")
+    attempt = f"{folder}/runs/{label}/{new_attempt()}"
+    classified.write.parquet(f"{attempt}/report")
+    report = spark.read.parquet(f"{attempt}/report")
+    quarantine_form(name, report.where(~F.col("accepted"))).write.parquet(f"{attempt}/quarantine")
+    stored_form(name, report.where(F.col("accepted"))).write.parquet(f"{attempt}/stored")
+    return attempt
+
+
+def incremental_application_load(raw: dict[str, DataFrame], folder: str,
+                                 cutoff: datetime = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Load applications in two runs split at ``cutoff`` and return the combined
+    load result (application_id, applied_on, accepted, rule) of both runs."""
+    spark = raw["applications"].sparkSession
+    parents = stored_parent_keys(raw, ("graduates", "postings"), folder)
+    apps = raw["applications"]
+    at = F.lit(cutoff)
+    append_batch("applications", apps.where(F.col("received_at") < at), parents, folder, "run-1")
+    append_batch("applications", apps.where(~(F.col("received_at") < at)), parents, folder, "run-2")
+    reports = [spark.read.parquet(f"{f}/report") for f in completed_runs(spark, folder).values()]
+    return report_columns("applications", reduce(lambda a, b: a.unionByName(b), reports))
+
+
 # --- jobs ---------------------------------------------------------------------------
 
 def load_table_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -244,6 +324,11 @@ def load_related_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_load_results(spark, folders)
 
 
+def incremental_application_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir, LOAD_ORDER)
+    return incremental_application_load(raw, job_folder(spark, "incremental_application_load"))
+
+
 def rejection_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, base_dir, LOAD_ORDER)
     folders = load_related_tables(raw, job_folder(spark, "rejection_counts"))
@@ -328,6 +413,8 @@ LOAD_COMPANIES_SQL = load_result_sql("companies")
 LOAD_POSTINGS_SQL = load_result_sql("postings")
 LOAD_GRADUATES_SQL = load_result_sql("graduates")
 LOAD_APPLICATIONS_SQL = load_result_sql("applications")
+# Two runs together load exactly what one full load does.
+INCREMENTAL_APPLICATION_LOAD_SQL = LOAD_APPLICATIONS_SQL
 
 LOAD_RELATED_TABLES_SQL = _load_ctes() + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, {TABLES[n].key} AS row_id, "

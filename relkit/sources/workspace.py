@@ -95,3 +95,11 @@ def materialized(df, label: str):
     path = job_folder(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (none if it does not exist), sorted."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

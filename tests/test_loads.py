@@ -61,3 +61,27 @@ def test_related_load_laws_and_resume(spark, data_dir, scratch):
     # A rerun finds every table loaded and writes nothing new.
     again = loads.load_related_tables(raw, out)
     assert again == folders
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_load_equals_full_load(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    assert_same(loads.incremental_application_load_job(spark, base), duck(base),
+                loads.INCREMENTAL_APPLICATION_LOAD_SQL)
+
+
+def test_incremental_runs_append_once(spark, data_dir, scratch):
+    raw = read_raw_tables(spark, os.path.join(data_dir, "odd"), LOAD_ORDER)
+    out = os.path.join(scratch, "incremental")
+    first = loads.incremental_application_load(raw, out)
+    runs = loads.completed_runs(spark, out)
+    assert sorted(runs) == ["run-1", "run-2"]
+    r1 = spark.read.parquet(f"{runs['run-1']}/report").select("application_id")
+    r2 = spark.read.parquet(f"{runs['run-2']}/report").select("application_id")
+    assert r1.join(r2, "application_id").count() == 0
+    # Rerunning both runs finds them complete and adds nothing.
+    again = loads.incremental_application_load(raw, out)
+    assert loads.completed_runs(spark, out) == runs
+    assert again.count() == first.count()
+    stored = [spark.read.parquet(f"{f}/stored") for f in runs.values()]
+    assert sum(df.count() for df in stored) == first.where("accepted").count()
