@@ -240,11 +240,41 @@ def completed_runs(spark: SparkSession, folder: str) -> dict[str, str]:
     return out
 
 
+def after_earlier_runs(name: str, classified: DataFrame, run_folders: list[str]) -> DataFrame:
+    """Judge a batch's classified rows against the runs already stored.
+
+    Copies of rows an earlier run reported give nothing new. For tables whose keys
+    must be unique, a row that breaks no row rule but whose key an earlier run
+    already stored is a later duplicate: feeds arrive in ``seq`` order, so the stored
+    row came first and wins, exactly as in a load of the whole feed.
+    """
+    spark = classified.sparkSession
+    spec = TABLES[name]
+    seen = reduce(lambda a, b: a.unionByName(b), [
+        spark.read.parquet(f"{f}/report").select(spec.copy_key) for f in run_folders
+    ])
+    out = classified.join(seen, spec.copy_key, "left_anti")
+    if name == "applications":
+        return out
+    stored = reduce(lambda a, b: a.unionByName(b), [
+        spark.read.parquet(f"{f}/stored").select(F.col(spec.key).alias("__earlier_key"))
+        for f in run_folders
+    ]).distinct()
+    row_rules = [rule for rule, _ in load_row_rules(name)]
+    out = out.join(stored, F.col(spec.key) == F.col("__earlier_key"), "left")
+    no_row_rule = F.col("rule").isNull() | ~F.col("rule").isin(*row_rules)
+    rule = (F.when(F.col("__earlier_key").isNotNull() & no_row_rule, F.lit("duplicate_key"))
+            .otherwise(F.col("rule")))
+    return (out.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
+            .drop("__earlier_key"))
+
+
 def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
                  folder: str, label: str) -> str:
     """Load one batch of feed ``name`` on top of the runs already stored in ``folder``.
 
-    Rows whose key an earlier run already stored or quarantined give nothing new.
+    Rows an earlier run already stored or quarantined give nothing new, and a later
+    row of a key an earlier run stored is a duplicate (see ``after_earlier_runs``).
     The run writes report, quarantine and stored rows into a fresh attempt folder of
     its own; stored rows are written last and mark the run complete. A run whose
     label already completed is not repeated, so a rerun after a stop adds nothing
@@ -254,13 +284,9 @@ def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
     runs = completed_runs(spark, folder)
     if label in runs:
         return runs[label]
-    spec = TABLES[name]
     classified = classify_table(name, batch, parent_keys)
     if runs:
-        seen = reduce(lambda a, b: a.unionByName(b), [
-            spark.read.parquet(f"{f}/report").select(spec.key) for f in runs.values()
-        ])
-        classified = classified.join(seen, spec.key, "left_anti")
+        classified = after_earlier_runs(name, classified, list(runs.values()))
     attempt = f"{folder}/runs/{label}/{new_attempt()}"
     classified.write.parquet(f"{attempt}/report")
     report = spark.read.parquet(f"{attempt}/report")
