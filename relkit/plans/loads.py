@@ -269,8 +269,18 @@ def after_earlier_runs(name: str, classified: DataFrame, run_folders: list[str])
             .drop("__earlier_key"))
 
 
+class RejectedBatch(ValueError):
+    """A batch loaded with ``on_error="raise"`` held a row that breaks a rule."""
+
+    def __init__(self, table: str, row_id, seq, rule: str, rejected: int):
+        super().__init__(
+            f"{table}: {rejected} row(s) rejected; first: key {row_id} (seq {seq}) breaks {rule}")
+        self.table, self.row_id, self.seq, self.rule, self.rejected = (
+            table, row_id, seq, rule, rejected)
+
+
 def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
-                 folder: str, label: str) -> str:
+                 folder: str, label: str, on_error: str = "quarantine") -> str:
     """Load one batch of feed ``name`` on top of the runs already stored in ``folder``.
 
     Rows an earlier run already stored or quarantined give nothing new, and a later
@@ -279,7 +289,13 @@ def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
     its own; stored rows are written last and mark the run complete. A run whose
     label already completed is not repeated, so a rerun after a stop adds nothing
     twice and a stopped attempt is simply ignored.
+
+    ``on_error="raise"`` makes the batch all or nothing: if any row breaks a rule the
+    batch stores nothing and ``RejectedBatch`` names the first rejected row (smallest
+    key, then seq). ``"quarantine"`` stores the good rows and quarantines the rest.
     """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError(f"on_error must be 'quarantine' or 'raise', not {on_error!r}")
     spark = batch.sparkSession
     runs = completed_runs(spark, folder)
     if label in runs:
@@ -290,11 +306,26 @@ def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
     attempt = f"{folder}/runs/{label}/{new_attempt()}"
     classified.write.parquet(f"{attempt}/report")
     report = spark.read.parquet(f"{attempt}/report")
+    if on_error == "raise":
+        _raise_on_rejection(name, report)
     quarantine_form(name, report.where(~F.col("accepted"))).write.parquet(f"{attempt}/quarantine")
     stored_form(name, report.where(F.col("accepted"))).write.parquet(f"{attempt}/stored")
     return attempt
 
 
+def _raise_on_rejection(name: str, report: DataFrame) -> None:
+    """Raise ``RejectedBatch`` if the stored report holds a rejected row."""
+    spec = TABLES[name]
+    rejected = report.where(~F.col("accepted")).select(
+        F.col(spec.key).alias("row_id"), spec.seq_col().alias("seq"), "rule")
+    # A top-1 per partition merged on the driver: no full sort, no single task.
+    first = rejected.orderBy(F.col("row_id").asc_nulls_first(),
+                             F.col("seq").asc_nulls_first()).take(1)
+    if first:
+        r = first[0]
+        raise RejectedBatch(name, r.row_id, r.seq, r.rule, rejected.count())
+
+
 def incremental_application_load(raw: dict[str, DataFrame], folder: str,
                                  cutoff: datetime = INCREMENTAL_CUTOFF) -> DataFrame:
     """Load applications in two runs split at ``cutoff`` and return the combined

@@ -169,3 +169,22 @@ def test_removal_stream_is_order_free_and_equals_cascade(spark, data_dir, scratc
         key = TABLES[name].copy_key
         gone = sum(n for (table, *_), n in want.items() if table == name)
         assert kept[name].select(key).distinct().count() + gone == df.select(key).distinct().count()
+
+
+def test_all_or_nothing_batch_stores_nothing_on_a_bad_row(spark, scratch):
+    folder = _folder(scratch, "strict")
+    keys = {n: spark.createDataFrame([(1,)], "k bigint").withColumnRenamed("k", col)
+            for n, col in (("companies", "company_id"), ("departments", "department_id"),
+                           ("locations", "location_id"))}
+    good = spark.createDataFrame([_graduate(1, 10), _graduate(2, 11)], SCHEMAS["graduates"])
+    loads.append_batch("graduates", good, keys, folder, "run-1", on_error="raise")
+    bad = spark.createDataFrame([_graduate(3, 12), _graduate(4, 10), _graduate(5, 13, gender=None)],
+                                SCHEMAS["graduates"])
+    try:
+        loads.append_batch("graduates", bad, keys, folder, "run-2", on_error="raise")
+        raise AssertionError("a batch with rejected rows was stored")
+    except loads.RejectedBatch as err:
+        assert (err.row_id, err.seq, err.rule, err.rejected) == (10, 4, "duplicate_key", 2)
+    assert set(loads.completed_runs(spark, folder)) == {"run-1"}
+    loads.append_batch("graduates", bad, keys, folder, "run-2")  # quarantine mode
+    assert set(loads.completed_runs(spark, folder)) == {"run-1", "run-2"}
