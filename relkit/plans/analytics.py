@@ -21,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relkit.plans.loads import classify_all, stored_form
+from relkit.plans.loads import accepted_keys_of, ancestors_of, classify_table, stored_form
 from relkit.plans.queries import same_period_peer_counts
 from relkit.sources.tables import LOAD_ORDER, read_raw_tables
+from relkit.sources.workspace import materialized
 
 # The posting whose applicants ``posting_applicants`` lists by default.
 DEFAULT_POSTING = 1
@@ -35,16 +36,29 @@ HLL_LG_K = 12
 QUANTILE_ACCURACY = 10000
 
 
-def accepted(raw: dict[str, DataFrame], names) -> dict[str, DataFrame]:
-    """Accepted rows of ``names`` in stored form, validated against their parents."""
-    classified = classify_all(raw, names)
-    return {n: stored_form(n, classified[n].where(F.col("accepted"))) for n in names}
+def accepted_as_given(raw: dict[str, DataFrame], names) -> dict[str, DataFrame]:
+    """Accepted rows of ``names`` with their text exactly as the feed gave it.
+
+    Each needed table (``names`` and their ancestors) is validated once, parents
+    first, and its accepted rows are stored in the shared folder and read back. A
+    child then checks its references against the stored parent keys, so no table is
+    scanned or shuffled again for each path that reaches it (locations alone is
+    reached by three), and a lost executor recomputes one table, not the chain.
+    """
+    needed = set(names) | ancestors_of(names)
+    stored: dict[str, DataFrame] = {}
+    keys: dict[str, DataFrame] = {}
+    for name in LOAD_ORDER:
+        if name in needed:
+            classified = classify_table(name, raw[name], keys)
+            stored[name] = materialized(classified.where(F.col("accepted")), f"accepted-{name}")
+            keys[name] = accepted_keys_of(name, stored[name])
+    return {n: stored[n] for n in names}
 
 
-def accepted_as_given(raw: dict[str, DataFrame], names) -> dict[str, DataFrame]:
-    """Accepted rows of ``names`` with their text exactly as the feed gave it."""
-    classified = classify_all(raw, names)
-    return {n: classified[n].where(F.col("accepted")) for n in names}
+def accepted(raw: dict[str, DataFrame], names) -> dict[str, DataFrame]:
+    """Accepted rows of ``names`` in stored form, validated against their parents."""
+    return {n: stored_form(n, df) for n, df in accepted_as_given(raw, names).items()}
 
 
 # --- employers and applications ------------------------------------------------------

@@ -66,7 +66,7 @@ def accepted_keys_of(name: str, classified: DataFrame) -> DataFrame:
 def classify_all(raw: dict[str, DataFrame], names=LOAD_ORDER) -> dict[str, DataFrame]:
     """Classify ``names`` and every table they depend on, in load order, each against
     its parents' accepted keys. Plans stay lazy; shared parents are planned once."""
-    needed = set(names) | _ancestors(names)
+    needed = set(names) | ancestors_of(names)
     out: dict[str, DataFrame] = {}
     keys: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
@@ -76,7 +76,8 @@ def classify_all(raw: dict[str, DataFrame], names=LOAD_ORDER) -> dict[str, DataF
     return out
 
 
-def _ancestors(names) -> set[str]:
+def ancestors_of(names) -> set[str]:
+    """Every table the tables ``names`` reference, directly or through others."""
     seen: set[str] = set()
     todo = list(names)
     while todo:
