@@ -18,6 +18,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Timestamps of the feeds are UTC instants; dates are parsed from text.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (posting ids seen, per-company salary totals) lives in RocksDB on
+    # the executors' disks rather than in the JVM heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
