@@ -26,7 +26,14 @@ from relkit.functions.dates import strict_iso_date
 from relkit.operators.validation import classify_rows
 from relkit.plans.domain import load_row_rules
 from relkit.sources.tables import LOAD_ORDER, SCHEMAS, TABLES, read_raw_tables, references_of
-from relkit.sources.workspace import committed_attempts, job_folder, list_folders, new_attempt
+from relkit.sources.workspace import (
+    committed_attempts,
+    committed_labels,
+    compact_labels,
+    job_folder,
+    label_done,
+    new_attempt,
+)
 
 # Columns whose trailing blanks are removed in the stored table.
 STORED_TRIMS: dict[str, tuple[str, ...]] = {
@@ -231,14 +238,15 @@ def stored_parent_keys(raw: dict[str, DataFrame], names, folder: str) -> dict[st
 
 
 def completed_runs(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Run label -> attempt folder of each run whose stored output finished."""
-    fs_runs = f"{folder}/runs"
-    out = {}
-    for label in list_folders(spark, fs_runs):
-        done = committed_attempts(spark, f"{fs_runs}/{label}", "stored")
-        if done:
-            out[label] = done[0]
-    return out
+    """Run label -> attempt folder of each run whose stored output finished (a
+    compacted snapshot stands in for the runs it covers)."""
+    return committed_labels(spark, f"{folder}/runs", "stored")
+
+
+def compact_runs(spark: SparkSession, folder: str) -> str | None:
+    """Fold the completed runs in ``folder`` into one snapshot of report, quarantine
+    and stored rows, so later runs and readers open one folder instead of many."""
+    return compact_labels(spark, f"{folder}/runs", "stored", ["report", "quarantine", "stored"])
 
 
 def after_earlier_runs(name: str, classified: DataFrame, run_folders: list[str]) -> DataFrame:
@@ -298,9 +306,10 @@ def append_batch(name: str, batch: DataFrame, parent_keys: dict[str, DataFrame],
     if on_error not in ("quarantine", "raise"):
         raise ValueError(f"on_error must be 'quarantine' or 'raise', not {on_error!r}")
     spark = batch.sparkSession
+    done = label_done(spark, f"{folder}/runs", label, "stored")
+    if done:
+        return done
     runs = completed_runs(spark, folder)
-    if label in runs:
-        return runs[label]
     classified = classify_table(name, batch, parent_keys)
     if runs:
         classified = after_earlier_runs(name, classified, list(runs.values()))

@@ -103,3 +103,69 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+# --- labelled outputs and their snapshots ----------------------------------------
+#
+# Jobs that add output in labelled steps (load runs, stream micro-batches) keep each
+# step in ``<folder>/<label>/attempt-*``. Labels sort in step order. A snapshot folder
+# ``<label>-upto`` holds the union of every step up to ``<label>``; once it commits,
+# readers take it in place of those steps, so the number of folders a reader opens
+# stays small however long the job has been adding steps.
+
+SNAPSHOT_SUFFIX = "-upto"
+
+
+def _snapshot_cover(done: dict[str, str]) -> str | None:
+    snaps = [label for label in done if label.endswith(SNAPSHOT_SUFFIX)]
+    return max(snaps) if snaps else None
+
+
+def committed_labels(spark: SparkSession, folder: str, marker: str) -> dict[str, str]:
+    """Label -> committed attempt folder of each step below ``folder``, in label order,
+    with the latest committed snapshot standing in for the steps it covers."""
+    done = {}
+    for label in list_folders(spark, folder):
+        attempts = committed_attempts(spark, f"{folder.rstrip('/')}/{label}", marker)
+        if attempts:
+            done[label] = attempts[0]
+    snap = _snapshot_cover(done)
+    if snap is None:
+        return done
+    covered = snap[: -len(SNAPSHOT_SUFFIX)]
+    out = {snap: done[snap]}
+    out.update({label: a for label, a in done.items()
+                if not label.endswith(SNAPSHOT_SUFFIX) and label > covered})
+    return out
+
+
+def label_done(spark: SparkSession, folder: str, label: str, marker: str) -> str | None:
+    """The attempt folder holding step ``label`` (its own or a snapshot's), if any."""
+    done = committed_labels(spark, folder, marker)
+    if label in done:
+        return done[label]
+    snap = _snapshot_cover(done)
+    if snap is not None and label <= snap[: -len(SNAPSHOT_SUFFIX)]:
+        return done[snap]
+    return None
+
+
+def compact_labels(spark: SparkSession, folder: str, marker: str,
+                   outputs: list[str]) -> str | None:
+    """Write a snapshot of every committed step below ``folder``; returns its folder.
+
+    Each of ``outputs`` is the union of that output over the steps; ``marker`` is
+    written last and commits the snapshot. The steps stay where they are (readers
+    simply stop opening them). Nothing is written when there are fewer than two
+    folders to fold.
+    """
+    done = committed_labels(spark, folder, marker)
+    if len(done) < 2:
+        return None
+    last = max(label[: -len(SNAPSHOT_SUFFIX)] if label.endswith(SNAPSHOT_SUFFIX) else label
+               for label in done)
+    attempt = f"{folder.rstrip('/')}/{last}{SNAPSHOT_SUFFIX}/{new_attempt()}"
+    for out in [o for o in outputs if o != marker] + [marker]:
+        spark.read.parquet(*[f"{a}/{out}" for a in done.values()]).write.parquet(
+            f"{attempt}/{out}")
+    return attempt

@@ -26,7 +26,7 @@ from relkit.functions.dates import strict_iso_date
 from relkit.functions.numeric import single_precision
 from relkit.operators.rows import distinct_rows
 from relkit.plans.queries import POSTING_COLUMNS
-from relkit.streaming.progress import committed_batches, write_once
+from relkit.streaming.progress import committed_batches, compact_batches, write_once
 
 # --- postings that drew applications -----------------------------------------------
 
@@ -99,6 +99,11 @@ def current_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("__n") == 1).drop("__n", "batch_id"))
 
 
+def compact_salary_totals(spark: SparkSession, folder: str) -> str | None:
+    """Fold the per-batch updates into one snapshot (latest totals still win by batch)."""
+    return compact_batches(spark, f"{folder.rstrip('/')}/updates", "totals", ["totals"])
+
+
 def companies_above_mean_now(spark: SparkSession, folder: str) -> DataFrame:
     """Companies whose mean salary beats the overall mean (rounded to single precision),
     from the totals kept so far."""
@@ -161,6 +166,12 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+def compact_daily_counts(spark: SparkSession, folder: str) -> str | None:
+    """Fold the per-batch ids, pairs and increments into one snapshot."""
+    return compact_batches(spark, f"{folder.rstrip('/')}/days", "increments",
+                           ["ids", "pairs", "increments"])
+
+
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current per-day counts: the sum of every committed batch's increments."""
     done = committed_batches(spark, f"{folder.rstrip('/')}/days", "increments")

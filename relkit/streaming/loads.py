@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from relkit.plans.loads import (
     append_batch,
     classify_table,
+    compact_runs,
     completed_runs,
     quarantine_form,
     report_columns,
@@ -75,3 +76,8 @@ def stored_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quarantined_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The quarantine: rejected rows with their rule and the raw row as JSON."""
     return quarantine_form(name, _reports(spark, folder, name).where(~F.col("accepted")))
+
+
+def compact(spark: SparkSession, folder: str) -> str | None:
+    """Fold the batches loaded so far into one snapshot (safe while the stream runs)."""
+    return compact_runs(spark, _runs_folder(folder))

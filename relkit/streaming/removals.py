@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from relkit.plans.removals import cascade_delete, distinct_requests, removed_list
 from relkit.sources.tables import TABLES
-from relkit.streaming.progress import committed_batches, write_once
+from relkit.streaming.progress import committed_batches, compact_batches, write_once
 
 REMOVED_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -81,3 +81,8 @@ def removal_stream(requests: DataFrame, tables: dict[str, DataFrame],
         write_once(spark, log, batch_id, "removed", write)
 
     return requests.writeStream.foreachBatch(each_batch)
+
+
+def compact(spark: SparkSession, folder: str) -> str | None:
+    """Fold the logged requests and removed rows into one snapshot."""
+    return compact_batches(spark, _log(folder), "removed", ["requests", "removed"])

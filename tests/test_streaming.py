@@ -21,7 +21,7 @@ from relkit.sources.tables import SCHEMAS, TABLES, read_raw_tables
 from relkit.streaming import live
 from relkit.streaming import loads as stream_loads
 from relkit.streaming import removals as stream_removals
-from relkit.streaming.progress import run_available
+from relkit.streaming.progress import batch_label, run_available
 from tests.support import rows_of_spark
 
 
@@ -56,9 +56,14 @@ def test_graduate_stream_load_equals_whole_load(spark, scratch):
         feed = read_feed_stream(spark, "graduates", landing)
         run_available(stream_loads.validated_load_stream(feed, "graduates", keys, folder), folder)
 
-    for rows in batches:
+    for i, rows in enumerate(batches):
         _land(spark, "graduates", rows, landing)
         run()
+        if i == 1:
+            assert stream_loads.compact(spark, folder) is not None
+    # Replaying a batch the snapshot covers (as a restart might) adds nothing.
+    replay = spark.createDataFrame(batches[0], SCHEMAS["graduates"])
+    loads.append_batch("graduates", replay, keys, f"{folder}/load", batch_label(0))
     got = stream_loads.load_results(spark, folder, "graduates")
     everything = spark.createDataFrame([r for b in batches for r in b], SCHEMAS["graduates"])
     want = loads.report_columns("graduates", loads.classify_table("graduates", everything, keys))
@@ -94,6 +99,9 @@ def test_daily_counts_take_late_rows_and_ignore_copies(spark, scratch):
     first = {r.applied_on: (r.applications, r.applicants)
              for r in live.daily_counts(spark, folder).collect()}
     assert first == {dt.date(2021, 3, 1): (2, 2), dt.date(2021, 3, 2): (1, 0)}
+    _land(spark, "applications", batches[0][:1], landing)  # a redelivered copy
+    run()
+    assert live.compact_daily_counts(spark, folder) is not None
     _land(spark, "applications", batches[1], landing)
     run()
     now = {r.applied_on: (r.applications, r.applicants)
@@ -144,6 +152,7 @@ def test_salary_totals_follow_arrivals(spark, scratch):
     for rows in batches:
         _land(spark, "postings", rows, landing)
         run()
+        live.compact_salary_totals(spark, folder)
         arrived = spark.read.parquet(landing)
         want = queries.companies_above_avg_salary(arrived)
         assert rows_of_spark(live.companies_above_mean_now(spark, folder)) == rows_of_spark(want)
@@ -159,10 +168,12 @@ def test_removal_stream_is_order_free_and_equals_cascade(spark, data_dir, scratc
     for order in ((odd_first, ~odd_first), (~odd_first, odd_first)):
         folder = _folder(scratch, "removal-stream")
         landing = f"{folder}/landing"
-        for part in (*order, odd_first):  # the last part repeats earlier requests
+        for i, part in enumerate((*order, odd_first)):  # the last part repeats requests
             requests.where(part).coalesce(1).write.mode("append").parquet(landing)
             feed = read_feed_stream(spark, "removal_requests", landing)
             run_available(stream_removals.removal_stream(feed, raw, folder), folder)
+            if i == 1:
+                assert stream_removals.compact(spark, folder) is not None
         assert rows_of_spark(stream_removals.removed_rows(spark, folder)) == want
     kept = stream_removals.stored_tables(spark, raw, folder)
     for name, df in raw.items():
