@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from relkit.operators.ranking import dense_positions
 from relkit.operators.rows import distinct_rows
-from relkit.plans.loads import classify_table, stored_form
+from relkit.plans.loads import by_level, classify_table, stored_form
 from relkit.sources.tables import LOAD_ORDER, TABLES, read_raw_tables, read_table, references_of
 from relkit.sources.workspace import committed_attempts, job_folder, new_attempt
 
@@ -98,15 +98,12 @@ def rekey_related_tables(raw: dict[str, DataFrame], folder: str) -> DataFrame:
     spark = next(iter(raw.values())).sparkSession
     accepted_keys: dict[str, DataFrame] = {}
     id_maps: dict[str, DataFrame] = {}
-    maps = []
-    for name in LOAD_ORDER:
+
+    def rekey(name: str) -> DataFrame:
         spec = TABLES[name]
         classified = classify_table(name, raw[name], accepted_keys)
         numbered = draw_ids(spark, folder, name, classified, feed_order(name))
         accepted = numbered.where(F.col("accepted"))
-        accepted_keys[name] = accepted.select(spec.key)
-        id_maps[name] = accepted.select(F.col(spec.key).alias("__old"),
-                                        F.col("new_id").alias("__new"))
         stored = stored_form(name, accepted.withColumn(spec.key, F.col("new_id")))
         for ref in references_of(name):
             parent = id_maps[ref.parent]
@@ -116,11 +113,17 @@ def rekey_related_tables(raw: dict[str, DataFrame], folder: str) -> DataFrame:
                 .drop("__old", "__new")
             )
         stored.write.parquet(f"{folder}/stored/{name}")
-        maps.append(numbered.select(
+        # Written only here, for this table; children read them on a later level.
+        accepted_keys[name] = accepted.select(spec.key)
+        id_maps[name] = accepted.select(F.col(spec.key).alias("__old"),
+                                        F.col("new_id").alias("__new"))
+        return numbered.select(
             F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"),
             spec.seq_col().alias("seq"), "new_id", "accepted",
-        ))
-    return reduce(lambda a, b: a.unionByName(b), maps)
+        )
+
+    maps = by_level(rekey)
+    return reduce(lambda a, b: a.unionByName(b), [maps[n] for n in LOAD_ORDER])
 
 
 # --- jobs ---------------------------------------------------------------------------

@@ -16,8 +16,11 @@ see, and a rerun skips tables whose load already completed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,16 @@ from pyspark.sql import functions as F
 from relkit.functions.dates import strict_iso_date
 from relkit.operators.validation import classify_rows
 from relkit.plans.domain import load_row_rules
-from relkit.sources.tables import LOAD_ORDER, SCHEMAS, TABLES, read_raw_tables, references_of
+from relkit.sources.tables import (
+    LOAD_LEVELS,
+    LOAD_ORDER,
+    SCHEMAS,
+    TABLES,
+    read_raw_tables,
+    references_of,
+)
+
+T = TypeVar("T")
 from relkit.sources.workspace import (
     committed_attempts,
     committed_labels,
@@ -167,6 +179,22 @@ def write_load(name: str, classified: DataFrame, out_dir: str) -> str:
     return attempt
 
 
+def by_level(work: Callable[[str], T], names=LOAD_ORDER) -> dict[str, T]:
+    """``work(name)`` for each of ``names``, parents first.
+
+    The tables of one level of the reference graph do not depend on each other, so
+    their jobs are submitted together from separate threads and the scheduler runs
+    them side by side (a straggler in one table's load no longer idles the cluster).
+    Each level starts once the level before it finished.
+    """
+    out: dict[str, T] = {}
+    levels = [[n for n in level if n in names] for level in LOAD_LEVELS]
+    with ThreadPoolExecutor(max_workers=max(len(level) for level in levels)) as pool:
+        for level in levels:
+            out.update(zip(level, pool.map(work, level)))
+    return out
+
+
 def load_related_tables(raw: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Load the six feeds parents first into ``out_dir``; returns each table's folder.
 
@@ -175,15 +203,17 @@ def load_related_tables(raw: dict[str, DataFrame], out_dir: str) -> dict[str, st
     whose load completed and redoes only the rest.
     """
     spark = next(iter(raw.values())).sparkSession
-    folders: dict[str, str] = {}
     keys: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
+
+    def load(name: str) -> str:
         folder = completed_load(spark, out_dir, name)
         if folder is None:
             folder = write_load(name, classify_table(name, raw[name], keys), out_dir)
-        folders[name] = folder
+        # Written only here, for this table; children read it on a later level.
         keys[name] = spark.read.parquet(f"{folder}/stored").select(TABLES[name].key)
-    return folders
+        return folder
+
+    return by_level(load)
 
 
 def read_stored(spark: SparkSession, folders: dict[str, str]) -> dict[str, DataFrame]:

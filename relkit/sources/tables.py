@@ -155,6 +155,14 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
+# Load order by level of the reference graph: a table's parents all sit on earlier
+# levels, so the tables of one level can be processed at the same time.
+LOAD_LEVELS: tuple[tuple[str, ...], ...] = tuple(
+    tuple(n for n in LOAD_ORDER if TABLES[n].level == lvl)
+    for lvl in sorted({TABLES[n].level for n in LOAD_ORDER})
+)
+
+
 def references_of(table: str) -> list[Reference]:
     return [r for r in REFERENCES if r.table == table]
 
