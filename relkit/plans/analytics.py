@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relkit.plans.loads import accepted_keys_of, ancestors_of, classify_table, stored_form
+from relkit.plans.loads import accepted_keys_of, ancestors_of, by_level, classify_table, stored_form
 from relkit.plans.queries import same_period_peer_counts
 from relkit.sources.tables import LOAD_ORDER, read_raw_tables
 from relkit.sources.workspace import materialized
@@ -46,13 +46,15 @@ def accepted_as_given(raw: dict[str, DataFrame], names) -> dict[str, DataFrame]:
     reached by three), and a lost executor recomputes one table, not the chain.
     """
     needed = set(names) | ancestors_of(names)
-    stored: dict[str, DataFrame] = {}
     keys: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
-        if name in needed:
-            classified = classify_table(name, raw[name], keys)
-            stored[name] = materialized(classified.where(F.col("accepted")), f"accepted-{name}")
-            keys[name] = accepted_keys_of(name, stored[name])
+
+    def store(name: str) -> DataFrame:
+        classified = classify_table(name, raw[name], keys)
+        rows = materialized(classified.where(F.col("accepted")), f"accepted-{name}")
+        keys[name] = accepted_keys_of(name, rows)  # read by children on a later level
+        return rows
+
+    stored = by_level(store, needed)
     return {n: stored[n] for n in names}
 
 

@@ -189,7 +189,7 @@ def by_level(work: Callable[[str], T], names=LOAD_ORDER) -> dict[str, T]:
     """
     out: dict[str, T] = {}
     levels = [[n for n in level if n in names] for level in LOAD_LEVELS]
-    with ThreadPoolExecutor(max_workers=max(len(level) for level in levels)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, *(len(level) for level in levels))) as pool:
         for level in levels:
             out.update(zip(level, pool.map(work, level)))
     return out
