@@ -6,16 +6,22 @@ decision becomes three steps that touch every row a bounded number of times:
 
 1. row rules are one projection (``first_failure``);
 2. each reference is one left join against the distinct accepted parent keys;
-3. among the clean rows of one key, the first in feed order wins; a window keyed by
-   the key (nulls spread, see ``spread_nulls``) finds it. The same window removes
-   redelivered copies, so no further shuffle is needed.
+3. among the clean rows of one key, the first in feed order wins. Its position is a
+   grouped minimum (combined map-side, so a key holding a third of all rows still
+   costs one row per map task) joined back on the key; adaptive execution splits a
+   hot key's rows over several join tasks, and null keys are spread instead of
+   meeting in one task (see ``spread_nulls``). No window is keyed by the key, so no
+   key's rows ever have to fit in one task.
+
+Redelivered copies are removed first, by an aggregate on the copy key, which also
+combines map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relkit.operators.keys import flag_missing_parent, spread_nulls
@@ -42,28 +48,42 @@ def classify_rows(
     with the smallest ``order`` is accepted. Rows equal in ``copy_key`` are copies and
     give one output row.
     """
-    r = rows.withColumn("__row_rule", first_failure(row_rules))
+    # Copies first: every later step then sees each distinct row once.
+    r = rows.dropDuplicates([key, copy_key]).withColumn("__row_rule", first_failure(row_rules))
     fk_flags = []
     for i, (name, column, parent_keys) in enumerate(references):
         flag = f"__fk{i}"
         r = flag_missing_parent(r, column, parent_keys, flag, spreader=copy_key)
         fk_flags.append((name, F.col(flag)))
     fk_rule = first_failure(fk_flags)
-    clean = F.col("__row_rule").isNull() & fk_rule.isNull()
+    r = r.withColumn("__clean", F.col("__row_rule").isNull() & fk_rule.isNull())
+
+    if duplicate_rule is None or key == copy_key:
+        # No later duplicates to find: either none are reported, or copies were the
+        # only rows that could share a key and they are already gone.
+        r = r.withColumn("rule", F.coalesce(F.col("__row_rule"), fk_rule))
+        helper = ["__row_rule", "__clean", *[f"__fk{i}" for i in range(len(references))]]
+        return r.withColumn("accepted", F.col("rule").isNull()).drop(*helper)
 
+    first_clean = (
+        r.where(F.col("__clean") & F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("__fk_key"))
+        .agg(F.min(order).alias("__first_clean"))
+        .withColumn("__fk_null", F.lit(False))
+    )
     value, is_null = spread_nulls(F.col(key), F.col(order))
-    r = r.withColumn("__wk", value).withColumn("__wn", is_null)
-    by_key = Window.partitionBy("__wk", "__wn")
-    r = r.withColumn("__first_clean", F.min(F.when(clean, F.col(order))).over(by_key))
+    r = (
+        r.withColumn("__wk", value).withColumn("__wn", is_null)
+        .join(first_clean,
+              (F.col("__wk") == F.col("__fk_key")) & (F.col("__wn") == F.col("__fk_null")),
+              "left")
+    )
     later_duplicate = (
         F.when(F.col("__first_clean") < F.col(order), F.lit(duplicate_rule))
         if duplicate_rule
         else F.lit(None).cast("string")
     )
     r = r.withColumn("rule", F.coalesce(F.col("__row_rule"), later_duplicate, fk_rule))
-    # Copies share key and copy_key, so they sit in the same window partition already.
-    copies = Window.partitionBy("__wk", "__wn", copy_key).orderBy(copy_key)
-    r = r.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") == 1)
-    helper = ["__row_rule", "__wk", "__wn", "__first_clean", "__copy",
+    helper = ["__row_rule", "__clean", "__wk", "__wn", "__fk_key", "__fk_null", "__first_clean",
               *[f"__fk{i}" for i in range(len(references))]]
     return r.withColumn("accepted", F.col("rule").isNull()).drop(*helper)

@@ -17,7 +17,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -94,9 +94,10 @@ def current_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
     updates = spark.read.schema(TOTALS_SCHEMA).parquet(*parts)
-    latest = Window.partitionBy("company_id").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("__n", F.row_number().over(latest))
-            .where(F.col("__n") == 1).drop("__n", "batch_id"))
+    # The latest update per company as an aggregate (combined map-side), not a window.
+    latest = updates.groupBy("company_id").agg(
+        F.max_by(F.struct("total_salary", "salaried"), "batch_id").alias("t"))
+    return latest.select("company_id", "t.total_salary", "t.salaried")
 
 
 def compact_salary_totals(spark: SparkSession, folder: str) -> str | None:
