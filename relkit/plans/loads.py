@@ -251,20 +251,27 @@ INCREMENTAL_CUTOFF = datetime(2022, 7, 1, tzinfo=timezone.utc)
 
 def stored_parent_keys(raw: dict[str, DataFrame], names, folder: str) -> dict[str, DataFrame]:
     """Accepted keys of ``names`` (validated against their own parents), stored once
-    below ``folder`` and read back, so every later batch checks against the same keys."""
+    below ``folder`` and read back, so every later batch checks against the same keys.
+
+    Ancestors are validated level by level, each once, against their parents' stored
+    keys; a rerun reuses every table whose keys were already stored.
+    """
     spark = next(iter(raw.values())).sparkSession
-    out = {}
-    classified = None
-    for name in names:
+    keys: dict[str, DataFrame] = {}
+
+    def store(name: str) -> DataFrame:
         path = f"{folder}/parents/{name}"
         done = committed_attempts(spark, path, "keys")
         if not done:
-            classified = classified or classify_all(raw, names)
             attempt = f"{path}/{new_attempt()}"
-            accepted_keys_of(name, classified[name]).write.parquet(f"{attempt}/keys")
+            classified = classify_table(name, raw[name], keys)
+            accepted_keys_of(name, classified).write.parquet(f"{attempt}/keys")
             done = [attempt]
-        out[name] = spark.read.parquet(f"{done[0]}/keys")
-    return out
+        keys[name] = spark.read.parquet(f"{done[0]}/keys")  # read by later levels
+        return keys[name]
+
+    stored = by_level(store, set(names) | ancestors_of(names))
+    return {n: stored[n] for n in names}
 
 
 def completed_runs(spark: SparkSession, folder: str) -> dict[str, str]:
