@@ -287,7 +287,7 @@ def compact_runs(spark: SparkSession, folder: str) -> str | None:
 
 
 def after_earlier_runs(name: str, classified: DataFrame, run_folders: list[str]) -> DataFrame:
-    """Judge a batch's classified rows against the runs already stored.
+    """Check a batch's classified rows against the runs already stored.
 
     Copies of rows an earlier run reported give nothing new. For tables whose keys
     must be unique, a row that breaks no row rule but whose key an earlier run
