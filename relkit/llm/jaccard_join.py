@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from relkit.llm.components import connected_components
-from relkit.llm.scale import small_enough
+from relkit.llm.scale import in_blocks, small_enough
 from relkit.llm.shingles import distinct_shingles, mix
 from relkit.sources.workspace import materialized
 
@@ -270,14 +270,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                           .select("set_id", F.col("first_id").alias("id")), "wanted-sets")
     tokens = (texts.join(small_enough(wanted), "id")
               .mapInArrow(_tokens(width), "set_id long, id long, shingles binary"))
-    crowded = (tied.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-               .where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    block = F.pmod(F.xxhash64("set_id"), blocks)
-    keyed = (tied.join(crowded, "leader", "left").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("leader", "set_id", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high")))
+    keyed = in_blocks(tied, ["leader"], "set_id", BLOCK_SETS).drop("block")
     links = (keyed.join(tokens, "set_id").groupBy("leader", "low", "high")
              .applyInArrow(_compare(percent), "a long, b long"))
     components = connected_components(links)
@@ -293,3 +286,13 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-copies among all documents: each document's set size and component."""
     return similar_documents(spark.read.parquet(f"{base_dir}/documents.parquet"))
+
+
+def one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with the smallest id among their near-copies, with all their columns.
+
+    Rows that share an id stay or go together. A null id stays.
+    """
+    copies = materialized(similar_documents(documents, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
+                          .select(F.col(id_col).alias("__copy")).distinct(), "near-copies")
+    return documents.join(small_enough(copies), F.col(id_col) == F.col("__copy"), "left_anti")
