@@ -6,7 +6,8 @@ Two relations between sets save most of the work that the index lists would caus
 
 * By position: a shingle's place in a set bounds what the set can still share with
   another one. Lists are read in order of set size, and the blocks of a list that the
-  bound rules out are skipped.
+  bound rules out are skipped. A set that shares fewer indexed shingles than its easiest
+  partner needs is skipped as a whole.
 * By likeness: all sets that the lists tie to one leading set are answered together. The
   leader's overlaps are computed once. Sets that reach the threshold with it are in its
   component and aren't compared with one another; every other set's overlaps follow from
@@ -85,32 +86,43 @@ def _prefixes(width: int, percent: int, frequency: np.ndarray):
     return run
 
 
-def _partnered(token: np.ndarray, size: np.ndarray, position: np.ndarray,
-               percent: int) -> np.ndarray:
-    """Which entries can be the first shingle that two similar sets share.
+_NO_PARTNER = np.iinfo(np.int64).max
 
-    Each list lies in order of size. An entry at ``position`` leaves its set ``size -
-    position`` shingles to share; a partner must be small enough for that. Entries are
-    compared with those one, two, ... places on, for as long as a place on is in reach.
+
+def _partners_need(token: np.ndarray, size: np.ndarray, position: np.ndarray,
+                   percent: int) -> np.ndarray:
+    """How many indexed shingles an entry's set must share with its easiest partner.
+
+    Entries that can't be the first shingle that two similar sets share have no partner. Each
+    list lies in order of size. An entry at ``position`` leaves its set ``size - position``
+    shingles to share; a partner must be small enough for that. Entries are compared with
+    those one, two, ... places on, for as long as a place on is in reach.
+
+    Of what two similar sets share, at most as much as lies outside the larger set's
+    indexed part can be missing from the index.
     """
     largest = (100 + percent) * (size - position) // percent - size  # a partner's size at most
-    found = np.zeros(len(token), bool)
+    need = np.full(len(token), _NO_PARTNER)
     at, step = np.arange(len(token)), 1
     while len(at):
         at = at[at + step < len(token)]
         at = at[(token[at] == token[at + step]) & (size[at + step] <= largest[at])]
         good = at[size[at] <= largest[at + step]]
-        found[good] = True
-        found[good + step] = True
+        shared = -(-percent * (size[good] + size[good + step]) // (100 + percent))
+        least = shared - (size[good + step] * percent + 99) // 100 + 1
+        need[good] = np.minimum(need[good], least)
+        need[good + step] = np.minimum(need[good + step], least)
         step += 1
-    return found
+    return need
 
 
 def _leaders(percent: int):
     """Tie the sets of each list to one leading set. Rows come sorted by shingle and size.
 
-    A list that is cut by the end of a batch waits for its rest. One too long to wait for
-    is passed on as it comes, tied to its first set.
+    Yields for each set and leader (null for entries without a partner) how many lists tie
+    them, and what the set's easiest partner needs. A list that is cut by the end of a batch
+    waits for its rest. One too long to wait for is passed on as it comes, tied to its first
+    set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, tied = np.zeros((0, 4), np.int64), None
@@ -118,21 +130,32 @@ def _leaders(percent: int):
         def flush(rows: np.ndarray, whole: bool) -> pa.RecordBatch:
             nonlocal tied
             token, size, position, ids = rows.T
-            found = _partnered(token, size, position, percent)
+            need = _partners_need(token, size, position, percent)
             if tied is not None:
-                found |= token == tied[0]
+                need[token == tied[0]] = 1
             if not whole:
-                found |= token == token[-1]
-            token, ids = token[found], ids[found]
-            first = np.ones(len(token), bool)
-            first[1:] = token[1:] != token[:-1]
-            leader = ids[np.flatnonzero(first)][np.cumsum(first) - 1] if len(ids) else ids
+                need[token == token[-1]] = 1
+            same = token[1:] == token[:-1]
+            listed = (need < _NO_PARTNER) | np.append(same, False) | np.append(False, same)
+            found = need < _NO_PARTNER
+            first = np.ones(int(found.sum()), bool)
+            first[1:] = token[found][1:] != token[found][:-1]
+            leader = np.zeros(len(token), np.int64)
+            leader[found] = ids[found][np.flatnonzero(first)[np.cumsum(first) - 1]] if len(first) else 0
             if tied is not None:
-                leader = np.where(token == tied[0], tied[1], leader)
+                leader[token == tied[0]] = tied[1]
             tied = None if whole else (token[-1], leader[-1])
-            pairs = np.unique(np.stack([leader, ids], 1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
-                                              ["leader", "set_id"])
+            found, leader, ids, need = (x[listed] for x in (found, leader, ids, need))
+            order = np.lexsort((ids, leader, found))
+            found, leader, ids, need = (x[order] for x in (found, leader, ids, need))
+            new = np.ones(len(ids), bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (leader[1:] != leader[:-1]) | (found[1:] != found[:-1])
+            starts = np.flatnonzero(new)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(leader[starts], mask=~found[starts]), pa.array(ids[starts]),
+                 pa.array(np.diff(np.append(starts, len(ids)))),
+                 pa.array(np.minimum.reduceat(need, starts) if len(starts) else need)],
+                ["leader", "set_id", "lists", "need"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -260,12 +283,16 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     first = materialized(sets.where("set_id is not null and id is not null")
                          .groupBy("set_id", "n_shingles").agg(F.min("id").alias("first_id")), "first-ids")
-    tied = materialized(
+    listed = materialized(
         texts.where("id is not null")
         .mapInArrow(_prefixes(width, percent, frequency),
                     "shingle long, size int, position int, set_id long")
         .repartition("shingle").sortWithinPartitions("shingle", "size", "set_id")
-        .mapInArrow(_leaders(percent), "leader long, set_id long").distinct(), "tied-sets")
+        .mapInArrow(_leaders(percent), "leader long, set_id long, lists long, need long"), "listed-sets")
+    hopeful = materialized(listed.groupBy("set_id").agg(F.sum("lists").alias("lists"), F.min("need").alias("need"))
+                           .where("lists >= need").select("set_id"), "hopeful-sets")
+    tied = materialized(listed.where("leader is not null").join(small_enough(hopeful), "set_id")
+                        .select("leader", "set_id").distinct(), "tied-sets")
     wanted = materialized(tied.select("set_id").distinct().join(first, "set_id")
                           .select("set_id", F.col("first_id").alias("id")), "wanted-sets")
     tokens = (texts.join(small_enough(wanted), "id")
