@@ -31,6 +31,17 @@ def _bands(content: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, _BANDS)
 
 
+def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
+    """Whether the Jaccard similarity of two lines' character shingles is high enough."""
+    shingles = lambda text: F.array_distinct(
+        F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{shingle_chars}}}))"), F.lit(1)))
+    # A list of one pair, so that each line's shingles are made once.
+    pair = F.array(F.struct(shingles(content).alias("a"), shingles(other).alias("b")))
+    counts = F.transform(pair, lambda p: F.struct(F.size(F.array_intersect(p["a"], p["b"])).alias("shared"),
+                                                  (F.size(p["a"]) + F.size(p["b"])).alias("both")))
+    return F.exists(counts, lambda n: n["shared"] >= similarity * (n["both"] - n["shared"]))
+
+
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle_chars: int = 5, similarity: float = 0.8, least_chars: int = 20) -> DataFrame:
     """The lines to drop: ``document_key``, ``at`` (position from 0) of all but the first
@@ -44,22 +55,22 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         .where("leader != last").drop("last"), "band-leaders")
     pairs = materialized(banded.join(small_enough(leaders), "band").where("line != leader")
                          .select("leader", "line").distinct(), "line-pairs")
-    wanted = materialized(pairs.select(F.explode(F.array("leader", "line")).alias("line")).distinct(), "candidate-lines")
-    shingles = F.regexp_extract_all("content", F.lit(rf"(?s)(?=(.{{{shingle_chars}}}))"), F.lit(1))
-    contents = materialized(lines.join(small_enough(wanted), "line").groupBy("line")
-                            .agg(F.min("content").alias("content")), "candidate-contents")
-    sets = contents.select("line", F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x))).alias("shingles"))
-    shared = F.size(F.array_intersect("shingles", "others"))
-    links = (pairs.join(sets, "line")
-             .join(sets.select(F.col("line").alias("leader"), F.col("shingles").alias("others")), "leader")
-             .where(shared >= similarity * (F.size("shingles") + F.size("others") - shared))
+    wanted = pairs.select(F.explode(F.array("leader", "line")).alias("line")).distinct()
+    place = F.min(F.struct("document_key", "at")).alias("place")
+    places = materialized(signed.join(small_enough(materialized(wanted, "candidate-lines")), "line")
+                          .groupBy("line").agg(place).select("line", "place.*"), "candidate-places")
+    contents = materialized(
+        lines.join(small_enough(places), ["line", "document_key", "at"]).groupBy("line")
+        .agg(F.min("content").alias("content")), "candidate-contents")
+    links = (pairs.join(contents, "line")
+             .join(contents.select(F.col("line").alias("leader"), F.col("content").alias("other")), "leader")
+             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity))
              .select("leader", "line"))
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
     grouped = (signed.drop("bands").join(small_enough(joined), "line", "left")
                .select("id", "document_key", "at", F.coalesce("component", "line").alias("component")))
-    place = F.struct("id", "document_key", "at")
-    first = materialized(grouped.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
+    first = materialized(grouped.groupBy("component").agg(F.min(F.struct("id", "document_key", "at")).alias("first"), F.count("*").alias("lines"))
                          .where("lines > 1").drop("lines"), "first-lines")
     return (grouped.join(small_enough(first), "component")
             .where((F.col("document_key") != F.col("first.document_key")) | (F.col("at") != F.col("first.at")))
