@@ -1,7 +1,7 @@
 """Keep one of each group of similar lines across all documents, by MinHash.
 
 A line's signature comes from its character shingles of ``_SIGNATURE_CHARS`` characters
-that start at a word. Lines that share one of their lowest shingle hashes are candidates,
+that start at a word. Lines that share two of their lowest shingle hashes are candidates,
 and each is compared with the first line of that band. Candidates are verified by the exact
 Jaccard similarity of all their character shingles; verified links are joined to components
 by a distributed union-find, and the first line of each component stays.
@@ -16,7 +16,7 @@ from relkit.llm.scale import BROADCAST_ROWS, row_key, small_enough
 from relkit.sources.workspace import materialized
 
 _SIGNATURE_CHARS = 12
-_BANDS = 4
+_LOWEST = 4  # hashes a signature keeps; each two of them make a band
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
@@ -26,9 +26,16 @@ def _lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -
             .where(F.length("content") >= least_chars).withColumn("line", F.xxhash64("content")))
 
 
-def _bands(content: Column) -> Column:
+def _signature(content: Column) -> Column:
     shingles = F.regexp_extract_all(content, F.lit(rf"(?s)(?<!\S)(?=(.{{1,{_SIGNATURE_CHARS}}}))"), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, _BANDS)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, _LOWEST)
+
+
+def _bands(lowest: str) -> Column:
+    """A key for each two of the lowest hashes; for the only one, if there is one only."""
+    pairs = F.flatten(F.transform(lowest, lambda x, i: F.transform(
+        F.slice(lowest, i + 2, _LOWEST), lambda y: F.xxhash64(x, y))))
+    return F.when(F.size(lowest) > 1, pairs).otherwise(F.col(lowest))
 
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
@@ -47,9 +54,9 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """The lines to drop: ``document_key``, ``at`` (position from 0) of all but the first
     line of each component. First is the line of the smallest id, then the first in it."""
     lines = _lines(documents, id_col, text_col, least_chars)
-    signed = materialized(lines.select("id", "document_key", "at", "line", _bands(F.col("content")).alias("bands")),
+    signed = materialized(lines.select("id", "document_key", "at", "line", _signature(F.col("content")).alias("lowest")),
                           "line-signatures")
-    banded = signed.select("line", F.explode("bands").alias("band"))
+    banded = signed.select("line", F.explode(_bands("lowest")).alias("band"))
     leaders = materialized(
         banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
         .where("leader != last").drop("last"), "band-leaders")
@@ -68,7 +75,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
              .select("leader", "line"))
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
-    grouped = (signed.drop("bands").join(small_enough(joined), "line", "left")
+    grouped = (signed.drop("lowest").join(small_enough(joined), "line", "left")
                .select("id", "document_key", "at", F.coalesce("component", "line").alias("component")))
     first = materialized(grouped.groupBy("component").agg(F.min(F.struct("id", "document_key", "at")).alias("first"), F.count("*").alias("lines"))
                          .where("lines > 1").drop("lines"), "first-lines")
