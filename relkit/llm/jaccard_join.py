@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from relkit.llm.components import connected_components
 from relkit.llm.scale import in_blocks, small_enough
-from relkit.llm.shingles import distinct_shingles, mix
+from relkit.llm.shingles import distinct_shingles, in_pieces, mix
 from relkit.sources.workspace import materialized
 
 #: Slots of the table of shingle frequencies. It only orders shingles, rare ones first;
@@ -50,7 +50,7 @@ def _describe(width: int):
     """Per document its set's id and size; per task, how often each slot's shingles occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENCY_SLOTS, np.int64)
-        for batch in batches:
+        for batch in in_pieces(batches):
             shingles, edges = distinct_shingles(batch.column("text"), width)
             counts += np.bincount(_slots(shingles), minlength=FREQUENCY_SLOTS)
             sizes, none = np.diff(edges), pa.nulls(batch.num_rows, pa.int64())
@@ -68,7 +68,7 @@ def _describe(width: int):
 def _prefixes(width: int, percent: int, frequency: np.ndarray):
     """The rarest shingles of each distinct set, as many as any partner must hit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             shingles, edges = distinct_shingles(batch.column("text"), width)
             ids, sizes = _set_ids(shingles, edges), np.diff(edges)
             _, first = np.unique(ids, return_index=True)  # copies in a batch count once
@@ -178,7 +178,7 @@ def _leaders(percent: int):
 
 def _tokens(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             shingles, edges = distinct_shingles(batch.column("text"), width)
             held = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(edges) - 1,

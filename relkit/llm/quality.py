@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from relkit.llm.additive_model import AdditiveModel, fit
 from relkit.llm.scale import row_key, small_enough
-from relkit.llm.shingles import shingle_hashes, text_buffers, word_hashes, word_spans
+from relkit.llm.shingles import in_pieces, shingle_hashes, text_buffers, word_hashes, word_spans
 from relkit.sources.workspace import materialized
 
 FEATURES = ("words", "word length", "capitals", "digits", "stops and commas", "marks", "other bytes", "lines",
@@ -64,7 +64,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(batches):
         features = text_features(batch.column("text"))
         held = pa.FixedSizeListArray.from_arrays(pa.array(features.ravel()), len(FEATURES))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("document_key"),

@@ -8,8 +8,11 @@ UTF-8 bytes of a whole Arrow batch, so no text is handled on its own in Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)  # odd, 3 mod 8: all powers stay distinct
 _MIX_1 = np.uint64(0xFF51AFD7ED558CCD)
@@ -46,6 +49,17 @@ _POWERS = _powers(int(_MULTIPLIER), _CHUNK_BYTES + 1)
 _INVERSES = _powers(_inverse(int(_MULTIPLIER)), _CHUNK_BYTES + 1)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], text_col: str = "text",
+              most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes`` of text, to bound working memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        for first, last in zip(starts, np.append(starts[1:], batch.num_rows)):
+            yield batch.slice(int(first), int(last - first))
+
+
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the bounds of each text in them.
 
