@@ -80,3 +80,16 @@ def duplicate_key_rows(rows: DataFrame, key: str) -> DataFrame:
         .select(key)
     )
     return rows.join(shared, key, "left_semi")
+
+
+def differing_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows whose non-null ``key`` also belongs to a different row.
+
+    Whole rows are compared by a hash, whose smallest and largest value per key combine
+    map-side; only the rows of keys where the two differ are looked at again.
+    """
+    row = F.xxhash64(*rows.columns)
+    shared = (rows.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.min(row).alias("low"), F.max(row).alias("high"))
+              .where("low != high").select(key))
+    return rows.join(shared, key, "left_semi").distinct()

@@ -289,19 +289,20 @@ def compact_runs(spark: SparkSession, folder: str) -> str | None:
 def after_earlier_runs(name: str, classified: DataFrame, run_folders: list[str]) -> DataFrame:
     """Check a batch's classified rows against the runs already stored.
 
-    Copies of rows an earlier run reported give nothing new. For tables whose keys
-    must be unique, a row that breaks no row rule but whose key an earlier run
-    already stored is a later duplicate: feeds arrive in ``seq`` order, so the stored
-    row came first and wins, exactly as in a load of the whole feed.
+    Copies of rows an earlier run reported give nothing new. A different row that breaks
+    no row rule but whose key an earlier run already stored is a later duplicate: the
+    stored row came first and wins, exactly as in a load of the whole feed.
     """
     spark = classified.sparkSession
     spec = TABLES[name]
+    # Rows of a table without a feed position are copies only if they are equal throughout.
+    same = spec.copy_key if spec.copy_key != spec.key else "__row"
+    columns = [c for c in classified.columns if c not in ("rule", "accepted")]
+    with_row = lambda df: df.withColumn("__row", F.xxhash64(*columns))
     seen = reduce(lambda a, b: a.unionByName(b), [
-        spark.read.parquet(f"{f}/report").select(spec.copy_key) for f in run_folders
+        with_row(spark.read.parquet(f"{f}/report")).select(same) for f in run_folders
     ])
-    out = classified.join(seen, spec.copy_key, "left_anti")
-    if name == "applications":
-        return out
+    out = with_row(classified).join(seen, same, "left_anti").drop("__row")
     stored = reduce(lambda a, b: a.unionByName(b), [
         spark.read.parquet(f"{f}/stored").select(F.col(spec.key).alias("__earlier_key"))
         for f in run_folders

@@ -108,46 +108,50 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
 # --- labelled outputs and their snapshots ----------------------------------------
 #
 # Jobs that add output in labelled steps (load runs, stream micro-batches) keep each
-# step in ``<folder>/<label>/attempt-*``. Labels sort in step order. A snapshot folder
-# ``<label>-upto`` holds the union of every step up to ``<label>``; once it commits,
-# readers take it in place of those steps, so the number of folders a reader opens
+# step in ``<folder>/<label>/attempt-*``. A snapshot folder ``<label>-upto`` holds the
+# union of the steps that its ``covers`` folder names, each by an empty file; once it
+# commits, readers take it in place of those steps, so the number of folders a reader opens
 # stays small however long the job has been adding steps.
 
 SNAPSHOT_SUFFIX = "-upto"
 
 
-def _snapshot_cover(done: dict[str, str]) -> str | None:
+def _committed(spark: SparkSession, folder: str, marker: str) -> tuple[dict[str, str], str | None]:
+    """Every step's committed attempt by label, and the label of the latest snapshot."""
+    done = {}
+    for label in list_folders(spark, folder):
+        attempts = committed_attempts(spark, f"{folder.rstrip('/')}/{label}", marker)
+        if attempts:
+            done[label] = attempts[-1 if label.endswith(SNAPSHOT_SUFFIX) else 0]
     snaps = [label for label in done if label.endswith(SNAPSHOT_SUFFIX)]
-    return max(snaps) if snaps else None
+    return done, max(snaps, key=lambda label: done[label].rpartition("/")[2], default=None)
+
+
+def _covered(spark: SparkSession, attempt: str) -> set[str]:
+    """The labels of the steps that the snapshot in ``attempt`` holds."""
+    fs, hpath = _fs_path(spark, f"{attempt}/covers")
+    return {status.getPath().getName() for status in fs.listStatus(hpath)}
 
 
 def committed_labels(spark: SparkSession, folder: str, marker: str) -> dict[str, str]:
     """Label -> committed attempt folder of each step below ``folder``, in label order,
     with the latest committed snapshot standing in for the steps it covers."""
-    done = {}
-    for label in list_folders(spark, folder):
-        attempts = committed_attempts(spark, f"{folder.rstrip('/')}/{label}", marker)
-        if attempts:
-            done[label] = attempts[0]
-    snap = _snapshot_cover(done)
+    done, snap = _committed(spark, folder, marker)
     if snap is None:
         return done
-    covered = snap[: -len(SNAPSHOT_SUFFIX)]
+    covered = _covered(spark, done[snap])
     out = {snap: done[snap]}
     out.update({label: a for label, a in done.items()
-                if not label.endswith(SNAPSHOT_SUFFIX) and label > covered})
+                if not label.endswith(SNAPSHOT_SUFFIX) and label not in covered})
     return out
 
 
 def label_done(spark: SparkSession, folder: str, label: str, marker: str) -> str | None:
     """The attempt folder holding step ``label`` (its own or a snapshot's), if any."""
-    done = committed_labels(spark, folder, marker)
-    if label in done:
-        return done[label]
-    snap = _snapshot_cover(done)
-    if snap is not None and label <= snap[: -len(SNAPSHOT_SUFFIX)]:
+    done, snap = _committed(spark, folder, marker)
+    if snap is not None and label in _covered(spark, done[snap]):
         return done[snap]
-    return None
+    return done.get(label)
 
 
 def compact_labels(spark: SparkSession, folder: str, marker: str,
@@ -162,9 +166,14 @@ def compact_labels(spark: SparkSession, folder: str, marker: str,
     done = committed_labels(spark, folder, marker)
     if len(done) < 2:
         return None
-    last = max(label[: -len(SNAPSHOT_SUFFIX)] if label.endswith(SNAPSHOT_SUFFIX) else label
-               for label in done)
-    attempt = f"{folder.rstrip('/')}/{last}{SNAPSHOT_SUFFIX}/{new_attempt()}"
+    covered = {label for label in done if not label.endswith(SNAPSHOT_SUFFIX)}
+    for label, attempt in done.items():
+        if label.endswith(SNAPSHOT_SUFFIX):
+            covered |= _covered(spark, attempt)
+    attempt = f"{folder.rstrip('/')}/{max(covered)}{SNAPSHOT_SUFFIX}/{new_attempt()}"
+    for label in covered:
+        fs, hpath = _fs_path(spark, f"{attempt}/covers/{label}")
+        fs.createNewFile(hpath)
     for out in [o for o in outputs if o != marker] + [marker]:
         spark.read.parquet(*[f"{a}/{out}" for a in done.values()]).write.parquet(
             f"{attempt}/{out}")
