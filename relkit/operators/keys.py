@@ -3,7 +3,8 @@
 Joins on a nullable key send every null to one reducer. ``spread_nulls`` gives null
 keys a second join column that can never match and spreads them by a row identity, so
 a feed where a third of the rows has no reference does not pile up in one task. Hot
-non-null keys are left to adaptive execution, which splits skewed join partitions.
+non-null keys are left to adaptive execution, which splits skewed join partitions; see
+``plain_shuffle_key`` for what that needs. Keys are integers.
 """
 
 from __future__ import annotations
@@ -21,6 +22,16 @@ def spread_nulls(key: Column, spreader: Column) -> tuple[Column, Column]:
     return F.coalesce(key, spreader), key.isNull()
 
 
+def plain_shuffle_key(key: Column | str) -> Column:
+    """The form of an integer key that joins against aggregated rows use on both sides.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle.
+    Rows aggregated by key are laid out by it already, so a join on the key itself would
+    take them as they are. A join on the complement shuffles these few rows once more.
+    """
+    return F.bitwise_not(key)
+
+
 def flag_missing_parent(
     df: DataFrame,
     column: str,
@@ -38,11 +49,11 @@ def flag_missing_parent(
         parent_keys.select(F.col(parent_keys.columns[0]).alias(pk))
         .where(F.col(pk).isNotNull())
         .distinct()
-        .withColumn(f"{pk}_null", F.lit(False))
+        .select(plain_shuffle_key(pk).alias(pk), F.lit(False).alias(f"{pk}_null"))
     )
     jk, jn = f"__jk_{flag}", f"__jn_{flag}"
     value, is_null = spread_nulls(F.col(column), F.col(spreader))
-    left = df.withColumn(jk, value).withColumn(jn, is_null)
+    left = df.withColumn(jk, plain_shuffle_key(value)).withColumn(jn, is_null)
     joined = left.join(
         keys,
         (F.col(jk) == F.col(pk)) & (F.col(jn) == F.col(f"{pk}_null")),
@@ -60,9 +71,10 @@ def orphan_rows(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFr
         parent_keys.select(F.col(parent_keys.columns[0]).alias(pk))
         .where(F.col(pk).isNotNull())
         .distinct()
+        .select(plain_shuffle_key(pk).alias(pk))
     )
     return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col(pk), "left_anti"
+        keys, plain_shuffle_key(column) == F.col(pk), "left_anti"
     )
 
 
@@ -77,9 +89,9 @@ def duplicate_key_rows(rows: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .count()
         .where(F.col("count") > 1)
-        .select(key)
+        .select(plain_shuffle_key(key).alias("__shared"))
     )
-    return rows.join(shared, key, "left_semi")
+    return rows.join(shared, plain_shuffle_key(key) == F.col("__shared"), "left_semi")
 
 
 def differing_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -91,5 +103,5 @@ def differing_rows(rows: DataFrame, key: str) -> DataFrame:
     row = F.xxhash64(*rows.columns)
     shared = (rows.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min(row).alias("low"), F.max(row).alias("high"))
-              .where("low != high").select(key))
-    return rows.join(shared, key, "left_semi").distinct()
+              .where("low != high").select(plain_shuffle_key(key).alias("__shared")))
+    return rows.join(shared, plain_shuffle_key(key) == F.col("__shared"), "left_semi").distinct()

@@ -13,8 +13,7 @@ decision becomes three steps that touch every row a bounded number of times:
    meeting in one task (see ``spread_nulls``). No window is keyed by the key, so no
    key's rows ever have to fit in one task.
 
-Redelivered copies are removed first, by an aggregate on the copy key, which also
-combines map-side.
+Redelivered copies are removed first, by an aggregate that also combines map-side.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relkit.operators.keys import flag_missing_parent, spread_nulls
+from relkit.operators.keys import flag_missing_parent, plain_shuffle_key, spread_nulls
 from relkit.operators.rules import Rule, first_failure
 
 # One reference to check: (rule name, child column, DataFrame of accepted parent keys).
@@ -35,7 +34,7 @@ def classify_rows(
     rows: DataFrame,
     key: str,
     order: str,
-    copy_key: str,
+    copy_key: str | None,
     row_rules: Sequence[Rule],
     references: Sequence[ParentCheck] = (),
     duplicate_rule: str | None = "duplicate_key",
@@ -46,21 +45,21 @@ def classify_rows(
     row of the same key comes earlier by ``order``), then the references in order. A
     row is clean when it breaks no row rule and no reference; per key, the clean row
     with the smallest ``order`` is accepted. Rows equal in ``copy_key`` are copies and
-    give one output row.
+    give one output row; None says that ``rows`` holds no copies. ``order`` is an integer
+    that differs between rows.
     """
     # Copies first: every later step then sees each distinct row once.
-    r = rows.dropDuplicates([key, copy_key]).withColumn("__row_rule", first_failure(row_rules))
+    r = rows if copy_key is None else rows.dropDuplicates([key, copy_key])
+    r = r.withColumn("__row_rule", first_failure(row_rules))
     fk_flags = []
     for i, (name, column, parent_keys) in enumerate(references):
         flag = f"__fk{i}"
-        r = flag_missing_parent(r, column, parent_keys, flag, spreader=copy_key)
+        r = flag_missing_parent(r, column, parent_keys, flag, spreader=order)
         fk_flags.append((name, F.col(flag)))
     fk_rule = first_failure(fk_flags)
     r = r.withColumn("__clean", F.col("__row_rule").isNull() & fk_rule.isNull())
 
-    if duplicate_rule is None or key == copy_key:
-        # No later duplicates to find: either none are reported, or copies were the
-        # only rows that could share a key and they are already gone.
+    if duplicate_rule is None:
         r = r.withColumn("rule", F.coalesce(F.col("__row_rule"), fk_rule))
         helper = ["__row_rule", "__clean", *[f"__fk{i}" for i in range(len(references))]]
         return r.withColumn("accepted", F.col("rule").isNull()).drop(*helper)
@@ -69,20 +68,17 @@ def classify_rows(
         r.where(F.col("__clean") & F.col(key).isNotNull())
         .groupBy(F.col(key).alias("__fk_key"))
         .agg(F.min(order).alias("__first_clean"))
-        .withColumn("__fk_null", F.lit(False))
+        .select(plain_shuffle_key("__fk_key").alias("__fk_key"), "__first_clean",
+                F.lit(False).alias("__fk_null"))
     )
     value, is_null = spread_nulls(F.col(key), F.col(order))
     r = (
-        r.withColumn("__wk", value).withColumn("__wn", is_null)
+        r.withColumn("__wk", plain_shuffle_key(value)).withColumn("__wn", is_null)
         .join(first_clean,
               (F.col("__wk") == F.col("__fk_key")) & (F.col("__wn") == F.col("__fk_null")),
               "left")
     )
-    later_duplicate = (
-        F.when(F.col("__first_clean") < F.col(order), F.lit(duplicate_rule))
-        if duplicate_rule
-        else F.lit(None).cast("string")
-    )
+    later_duplicate = F.when(F.col("__first_clean") < F.col(order), F.lit(duplicate_rule))
     r = r.withColumn("rule", F.coalesce(F.col("__row_rule"), later_duplicate, fk_rule))
     helper = ["__row_rule", "__clean", "__wk", "__wn", "__fk_key", "__fk_null", "__first_clean",
               *[f"__fk{i}" for i in range(len(references))]]

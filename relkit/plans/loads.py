@@ -59,20 +59,23 @@ UNIFIED_COLUMNS = ["table_name", "row_id", "seq", "accepted", "rule"]
 def classify_table(name: str, raw: DataFrame, accepted_keys: dict[str, DataFrame]) -> DataFrame:
     """Every distinct row of feed ``name`` with ``rule`` and ``accepted``.
 
-    ``accepted_keys[parent]`` holds the accepted keys of each parent table.
+    ``accepted_keys[parent]`` holds the accepted keys of each parent table. Rows of a
+    table without a feed position are copies only if they are equal throughout. Of
+    different clean rows with one key, that with the smallest hash is accepted.
     """
     spec = TABLES[name]
     refs = [(r.rule, r.column, accepted_keys[r.parent]) for r in references_of(name)]
     rows = raw.select(*SCHEMAS[name].fieldNames())
+    if not spec.has_seq:
+        rows = rows.distinct().withColumn("__row", F.xxhash64(*rows.columns))
     out = classify_rows(
         rows,
         key=spec.key,
-        order=spec.order,
-        copy_key=spec.copy_key,
+        order="seq" if spec.has_seq else "__row",
+        copy_key=spec.copy_key if spec.has_seq else None,
         row_rules=load_row_rules(name),
         references=refs,
-        duplicate_rule=None if name == "applications" else "duplicate_key",
-    )
+    ).drop("__row")
     if name == "applications":
         out = out.withColumn("applied_date", strict_iso_date("applied_on"))
     return out

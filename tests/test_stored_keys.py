@@ -45,6 +45,25 @@ def test_a_different_row_with_a_stored_key_is_rejected(spark, places, tmp_path):
     assert stored(spark, folder) == [1, 2]
 
 
+def test_different_rows_of_one_key_in_one_batch_store_one(spark, places, tmp_path):
+    folder = str(tmp_path / "runs")
+    batch = places(1).unionByName(places(1)).unionByName(places(1, 2).withColumn("street", F.lit("y")))
+    with pytest.raises(loads.RejectedBatch, match="duplicate_key"):
+        loads.append_batch("locations", batch, {}, folder, "run-1", on_error="raise")
+    run = loads.append_batch("locations", batch, {}, folder, "run-2")
+    assert [(r.row_id, r.rule) for r in spark.read.parquet(f"{run}/quarantine").collect()] == [(1, "duplicate_key")]
+    assert stored(spark, folder) == [1, 2]
+
+
+def test_an_application_that_reuses_a_key_is_rejected(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1L, 5L, 7L, '2020-01-02', timestamp'2020-01-02'),
+        (1L, 5L, 7L, '2020-01-02', timestamp'2020-01-02'), (1L, 6L, 7L, '2020-01-02', timestamp'2020-01-02')
+        AS t(application_id, graduate_id, posting_id, applied_on, received_at)""")
+    keys = {"graduates": spark.range(10), "postings": spark.range(10)}
+    found = loads.classify_table("applications", rows, keys).collect()
+    assert sorted((r.accepted, r.rule) for r in found) == [(False, "duplicate_key"), (True, None)]
+
+
 def test_differing_rows_of_one_key_are_reported_in_every_table(spark, sf0001):
     for name, spec in TABLES.items():
         table = read_table(spark, sf0001, name).where(F.col(spec.key).isNotNull()).limit(1)
