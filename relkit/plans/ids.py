@@ -128,11 +128,12 @@ def rekey_related_tables(raw: dict[str, DataFrame], folder: str) -> DataFrame:
 
 # --- jobs ---------------------------------------------------------------------------
 
-def assign_sequence_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number the distinct applications from the recorded next value (1 on a fresh
-    sequence), record the next free value and return the ids."""
+def assign_sequence_ids_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Number the distinct applications from the next value recorded in ``folder`` (1 on a
+    fresh sequence), record the next free value there and return the ids. Without a folder,
+    each run starts a sequence of its own."""
     apps = distinct_rows(read_table(spark, base_dir, "applications"), "application_id")
-    folder = job_folder(spark, "sequences")
+    folder = folder or job_folder(spark, "sequences")
     return draw_ids(spark, folder, "applications", apps.select("application_id", "received_at"),
                     feed_order("applications")).select("application_id", "new_id")
 

@@ -426,15 +426,20 @@ def load_applications_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table_job(spark, base_dir, "applications")
 
 
-def load_related_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_related_tables_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Load all six feeds into ``folder`` and return their load results. A rerun with the
+    same folder resumes after the tables that are loaded; without one, each run is new."""
     raw = read_raw_tables(spark, base_dir, LOAD_ORDER)
-    folders = load_related_tables(raw, job_folder(spark, "load_related_tables"))
+    folders = load_related_tables(raw, folder or job_folder(spark, "load_related_tables"))
     return read_load_results(spark, folders)
 
 
-def incremental_application_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_application_load_job(spark: SparkSession, base_dir: str,
+                                     folder: str | None = None) -> DataFrame:
+    """Load applications in two runs into ``folder`` (a new one by default)."""
     raw = read_raw_tables(spark, base_dir, LOAD_ORDER)
-    return incremental_application_load(raw, job_folder(spark, "incremental_application_load"))
+    return incremental_application_load(
+        raw, folder or job_folder(spark, "incremental_application_load"))
 
 
 def rejection_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,18 +3,22 @@ function and a view, callable by name from ``spark.sql``.
 
 All three are defined in SQL over the session's table views (``postings``,
 ``applications``, ``companies``, ``graduates``), so every call or read resolves the
-views afresh: after a load or a removal rewrites a table, registering its views again
-(``register_tables``) is all it takes for the next call to see the new contents.
+views afresh. Views of stored tables (``register_stored_tables``) list the table's files
+each time, so the next call sees rows added since. Views of DataFrames
+(``register_tables``) keep to the files that the DataFrame was made from until they are
+registered again.
 Catalyst inlines the function bodies into the calling query, so they are planned like
 any other join and aggregation (pushed-down filters, partial aggregates).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from relkit.plans import queries as q
-from relkit.sources.tables import read_table
+from relkit.sources.tables import SCHEMAS
 
 ABOVE_AVG_FUNCTION = "companies_above_avg_salary"
 EMPLOYEES_FUNCTION = "company_employees"
@@ -51,7 +55,8 @@ WHERE name = company_name
 APPLIED_POSTINGS_VIEW_DDL = f"""
 CREATE OR REPLACE TEMPORARY VIEW {APPLIED_POSTINGS_VIEW} AS
 SELECT DISTINCT p.posting_id, p.salary, p.job_title, p.work_type, p.company_id
-FROM postings p LEFT SEMI JOIN applications a ON p.posting_id = a.posting_id
+FROM postings p
+LEFT SEMI JOIN (SELECT DISTINCT posting_id FROM applications) a ON p.posting_id = a.posting_id
 """
 
 
@@ -61,6 +66,14 @@ def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def register_stored_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> None:
+    """(Re-)register ``<base_dir>/<name>.parquet`` as a view that lists its files on every read."""
+    for name in names:
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[name])
+        path = f"{base_dir.rstrip('/')}/{name}.parquet".replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+
 def register_functions(spark: SparkSession) -> None:
     """Register the table function, the array function and the view."""
     for ddl in (ABOVE_AVG_FUNCTION_DDL, EMPLOYEES_FUNCTION_DDL, APPLIED_POSTINGS_VIEW_DDL):
@@ -68,7 +81,7 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def _register(spark: SparkSession, base_dir: str, names) -> None:
-    register_tables(spark, {n: read_table(spark, base_dir, n) for n in names})
+    register_stored_tables(spark, base_dir, names)
     register_functions(spark)
 
 
