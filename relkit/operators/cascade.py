@@ -27,6 +27,7 @@ def cascade_removed(
     requested: dict[str, DataFrame],
     tags: Sequence[str] = (),
     materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+    unique_keys: bool = False,
 ) -> dict[str, DataFrame]:
     """Rows removed from each table, requested rows included.
 
@@ -36,6 +37,9 @@ def cascade_removed(
 
     ``materialize(name, removed)`` may store each level and return it read back, so
     the children's joins start from stored rows instead of recomputing the parents.
+
+    ``unique_keys`` says that every table holds a key once, as stored tables do; raw feeds
+    tell rows apart by their feed position.
     """
     tags = list(tags)
     how = "inner" if tags else "left_semi"
@@ -68,7 +72,8 @@ def cascade_removed(
             union = df.where(F.lit(False)).select(
                 *[F.lit(None).cast("string").alias(t) for t in tags], *df.columns
             )
-        removed[name] = union.dropDuplicates([*tags, spec.copy_key])
+        removed[name] = union.dropDuplicates(
+            [*tags, spec.key if unique_keys else spec.copy_key])
         if materialize is not None:
             removed[name] = materialize(name, removed[name])
     return removed

@@ -5,7 +5,8 @@ A load classifies every distinct row of a feed with the first rule it breaks (se
 
 * ``report``     -- every distinct row with ``rule`` and ``accepted`` (written once;
   the other two outputs are projections of it, so validation runs once);
-* ``quarantine`` -- rejected rows: key, seq, rule and the raw row as JSON;
+* ``quarantine`` -- rejected rows: key, seq, rule and the raw row as JSON (a load of all
+  tables writes one quarantine for them together);
 * ``stored``     -- accepted rows in stored form (trailing blanks of fixed-width codes
   removed, application dates as dates). Written last; its ``_SUCCESS`` marks the load
   of the table complete.
@@ -130,8 +131,8 @@ def unified_columns(name: str, classified: DataFrame) -> DataFrame:
     )
 
 
-def stored_form(name: str, accepted: DataFrame) -> DataFrame:
-    """Accepted rows as the stored table holds them."""
+def stored_form(name: str, accepted: DataFrame, *more: str) -> DataFrame:
+    """Accepted rows as the stored table holds them, with the columns ``more`` as they are."""
     cols: list[Column] = []
     for c in SCHEMAS[name].fieldNames():
         if name == "applications" and c == "applied_on":
@@ -140,7 +141,7 @@ def stored_form(name: str, accepted: DataFrame) -> DataFrame:
             cols.append(F.rtrim(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return accepted.select(*cols)
+    return accepted.select(*cols, *more)
 
 
 def quarantine_form(name: str, rejected: DataFrame) -> DataFrame:
@@ -153,12 +154,6 @@ def quarantine_form(name: str, rejected: DataFrame) -> DataFrame:
     )
 
 
-def validated_tables(raw: dict[str, DataFrame], names=LOAD_ORDER) -> dict[str, DataFrame]:
-    """Accepted rows of each feed in stored form (one row per key), computed lazily."""
-    classified = classify_all(raw, names)
-    return {n: stored_form(n, c.where(F.col("accepted"))) for n, c in classified.items()}
-
-
 # --- writing ------------------------------------------------------------------------
 
 def _table_folder(out_dir: str, name: str) -> str:
@@ -171,13 +166,14 @@ def completed_load(spark: SparkSession, out_dir: str, name: str) -> str | None:
     return done[0] if done else None
 
 
-def write_load(name: str, classified: DataFrame, out_dir: str) -> str:
+def write_load(name: str, classified: DataFrame, out_dir: str, quarantine: bool = True) -> str:
     """Write report, quarantine and stored table of one load; returns the attempt folder."""
     spark = classified.sparkSession
     attempt = f"{_table_folder(out_dir, name)}/{new_attempt()}"
     classified.write.parquet(f"{attempt}/report")
     report = spark.read.parquet(f"{attempt}/report")
-    quarantine_form(name, report.where(~F.col("accepted"))).write.parquet(f"{attempt}/quarantine")
+    if quarantine:
+        quarantine_form(name, report.where(~F.col("accepted"))).write.parquet(f"{attempt}/quarantine")
     stored_form(name, report.where(F.col("accepted"))).write.parquet(f"{attempt}/stored")
     return attempt
 
@@ -203,7 +199,8 @@ def load_related_tables(raw: dict[str, DataFrame], out_dir: str) -> dict[str, st
 
     Each child is checked against the keys stored by its parents' loads (read back
     from disk, so no validation is recomputed). A rerun after a stop skips tables
-    whose load completed and redoes only the rest.
+    whose load completed and redoes only the rest. The rejected rows of all tables go to
+    one quarantine, written last (see ``read_quarantine``).
     """
     spark = next(iter(raw.values())).sparkSession
     keys: dict[str, DataFrame] = {}
@@ -211,12 +208,17 @@ def load_related_tables(raw: dict[str, DataFrame], out_dir: str) -> dict[str, st
     def load(name: str) -> str:
         folder = completed_load(spark, out_dir, name)
         if folder is None:
-            folder = write_load(name, classify_table(name, raw[name], keys), out_dir)
+            folder = write_load(name, classify_table(name, raw[name], keys), out_dir, quarantine=False)
         # Written only here, for this table; children read it on a later level.
         keys[name] = spark.read.parquet(f"{folder}/stored").select(TABLES[name].key)
         return folder
 
-    return by_level(load)
+    folders = by_level(load)
+    if not committed_attempts(spark, _table_folder(out_dir, "quarantine"), "rows"):
+        reduce(lambda a, b: a.unionByName(b), [
+            quarantine_form(n, spark.read.parquet(f"{f}/report").where(~F.col("accepted"))) for n, f in folders.items()
+        ]).write.parquet(f"{_table_folder(out_dir, 'quarantine')}/{new_attempt()}/rows")
+    return folders
 
 
 def read_stored(spark: SparkSession, folders: dict[str, str]) -> dict[str, DataFrame]:
@@ -230,10 +232,10 @@ def read_load_results(spark: SparkSession, folders: dict[str, str]) -> DataFrame
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def read_quarantine(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The one quarantine table over all loaded tables."""
-    parts = [spark.read.parquet(f"{f}/quarantine") for f in folders.values()]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine of all tables that were loaded into ``out_dir``."""
+    attempt = committed_attempts(spark, _table_folder(out_dir, "quarantine"), "rows")[0]
+    return spark.read.parquet(f"{attempt}/rows")
 
 
 def rejection_counts(load_results: DataFrame) -> DataFrame:

@@ -53,6 +53,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", _L), ("target_table", _S), ("target_id", _L),
         ("requested_at", T.TimestampType()),
     ),
+    "posting_changes": _schema(
+        ("change_id", _L), ("op", _S), ("posting_id", _L), ("salary", T.DecimalType(18, 2)),
+        ("job_title", _S), ("work_type", _S), ("company_id", _L), ("changed_at", T.TimestampType()),
+    ),
+    "employer_changes": _schema(
+        ("change_id", _L), ("graduate_id", _L), ("company_id", _L), ("changed_at", T.TimestampType()),
+    ),
 }
 
 

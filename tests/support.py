@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = (
     "locations", "departments", "companies", "postings", "graduates", "applications",
-    "removal_requests",
+    "removal_requests", "posting_changes", "employer_changes",
 )
 
 

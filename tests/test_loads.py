@@ -55,7 +55,7 @@ def test_related_load_laws_and_resume(spark, data_dir, scratch):
     assert dict(a.dtypes)["applied_on"] == "date"
     assert g.where(F.col("gender").endswith(" ")).count() == 0
     # Rejected rows are in the quarantine, accepted ones are not.
-    q = loads.read_quarantine(spark, folders)
+    q = loads.read_quarantine(spark, out)
     assert q.count() == results.where(~F.col("accepted")).count()
 
     # A rerun finds every table loaded and writes nothing new.
