@@ -38,17 +38,18 @@ def flag_missing_parent(
     parent_keys: DataFrame,
     flag: str,
     spreader: str,
+    unique: bool = False,
 ) -> DataFrame:
     """Add boolean ``flag``: true when ``column`` is not null and names no parent key.
 
-    ``parent_keys`` holds one column of parent keys (duplicates allowed). It is reduced
-    to distinct keys first, so the left join never multiplies rows.
+    ``parent_keys`` holds one column of parent keys. It is reduced to distinct keys first,
+    so the left join never multiplies rows; ``unique`` says that it holds each key once,
+    as accepted rows do, which saves that step.
     """
     pk = f"__pk_{flag}"
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(pk)).where(F.col(pk).isNotNull())
     keys = (
-        parent_keys.select(F.col(parent_keys.columns[0]).alias(pk))
-        .where(F.col(pk).isNotNull())
-        .distinct()
+        (keys if unique else keys.distinct())
         .select(plain_shuffle_key(pk).alias(pk), F.lit(False).alias(f"{pk}_null"))
     )
     jk, jn = f"__jk_{flag}", f"__jn_{flag}"

@@ -26,9 +26,3 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     if not rules:
         return F.lit(None).cast("string")
     return F.coalesce(*[F.when(is_violated(bad), F.lit(name)) for name, bad in rules])
-
-
-def failures(rules: Sequence[Rule]) -> Column:
-    """Array of the names of every rule the row breaks (empty when none)."""
-    arr = F.array(*[F.when(is_violated(bad), F.lit(name)) for name, bad in rules])
-    return F.filter(arr, lambda x: x.isNotNull())

@@ -5,7 +5,7 @@ references, and report only the first rule a row breaks. Over a whole feed the s
 decision becomes three steps that touch every row a bounded number of times:
 
 1. row rules are one projection (``first_failure``);
-2. each reference is one left join against the distinct accepted parent keys;
+2. each reference is one left join against the accepted parent keys, which are unique;
 3. among the clean rows of one key, the first in feed order wins. Its position is a
    grouped minimum (combined map-side, so a key holding a third of all rows still
    costs one row per map task) joined back on the key; adaptive execution splits a
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from relkit.operators.keys import flag_missing_parent, plain_shuffle_key, spread_nulls
 from relkit.operators.rules import Rule, first_failure
 
-# One reference to check: (rule name, child column, DataFrame of accepted parent keys).
+# One reference to check: (rule name, child column, DataFrame of accepted parent keys, each once).
 ParentCheck = tuple[str, str, DataFrame]
 
 
@@ -49,12 +49,13 @@ def classify_rows(
     that differs between rows.
     """
     # Copies first: every later step then sees each distinct row once.
-    r = rows if copy_key is None else rows.dropDuplicates([key, copy_key])
+    # They are equal in every column, so comparing whole rows finds them without sorting.
+    r = rows if copy_key is None else rows.distinct()
     r = r.withColumn("__row_rule", first_failure(row_rules))
     fk_flags = []
     for i, (name, column, parent_keys) in enumerate(references):
         flag = f"__fk{i}"
-        r = flag_missing_parent(r, column, parent_keys, flag, spreader=order)
+        r = flag_missing_parent(r, column, parent_keys, flag, spreader=order, unique=True)
         fk_flags.append((name, F.col(flag)))
     fk_rule = first_failure(fk_flags)
     r = r.withColumn("__clean", F.col("__row_rule").isNull() & fk_rule.isNull())

@@ -86,19 +86,6 @@ def accepted_keys_of(name: str, classified: DataFrame) -> DataFrame:
     return classified.where(F.col("accepted")).select(TABLES[name].key)
 
 
-def classify_all(raw: dict[str, DataFrame], names=LOAD_ORDER) -> dict[str, DataFrame]:
-    """Classify ``names`` and every table they depend on, in load order, each against
-    its parents' accepted keys. Plans stay lazy; shared parents are planned once."""
-    needed = set(names) | ancestors_of(names)
-    out: dict[str, DataFrame] = {}
-    keys: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
-        if name in needed:
-            out[name] = classify_table(name, raw[name], keys)
-            keys[name] = accepted_keys_of(name, out[name])
-    return out
-
-
 def ancestors_of(names) -> set[str]:
     """Every table the tables ``names`` reference, directly or through others."""
     seen: set[str] = set()
@@ -396,11 +383,12 @@ def incremental_application_load(raw: dict[str, DataFrame], folder: str,
 # --- jobs ---------------------------------------------------------------------------
 
 def load_table_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Validate one feed against its parents' accepted rows (validated in the same
-    plan), write its report, quarantine and stored table, and return its result."""
+    """Validate one feed against the keys of its parents' accepted rows, each parent
+    validated once; write report, quarantine and stored table, and return the result."""
     raw = read_raw_tables(spark, base_dir, LOAD_ORDER)
-    classified = classify_all(raw, (name,))
-    attempt = write_load(name, classified[name], job_folder(spark, f"load_{name}"))
+    folder = job_folder(spark, f"load_{name}")
+    keys = stored_parent_keys(raw, {r.parent for r in references_of(name)}, folder)
+    attempt = write_load(name, classify_table(name, raw[name], keys), folder)
     return report_columns(name, spark.read.parquet(f"{attempt}/report"))
 
 

@@ -174,10 +174,6 @@ def references_of(table: str) -> list[Reference]:
     return [r for r in REFERENCES if r.table == table]
 
 
-def children_of(table: str) -> list[Reference]:
-    return [r for r in REFERENCES if r.parent == table]
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one registry table stored as ``<base_dir>/<name>.parquet`` with its schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -54,11 +54,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def new_attempt() -> str:
     """A fresh, time-ordered folder name for one attempt at writing an output."""
     import time
