@@ -1,9 +1,9 @@
 """Near-copies among embeddings, found by an index of pivot permutations.
 
-A sample of the vectors serves as reference points (pivots). Every vector is described by
-its nearest pivots, in order. Vectors that point the same way see the same pivots first, so
-each pivot's inverted list names the vectors to compare: those that share enough pivots are
-verified by their exact cosine.
+A sample of the vectors serves as reference points (pivots), no two of them close together.
+Every vector is described by its nearest pivots. Vectors that point the same way see the same
+pivots first, so each pivot's inverted list names the vectors to compare: those that share a
+pivot are verified by their exact cosine.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def _describe(pivots: np.ndarray, nearest: int):
     return run
 
 
-def _verify(threshold: float, shared: int):
+def _verify(threshold: float):
     """Count each vector's links on one list, and tie linked vectors together.
 
     A pair that shares several pivots is counted on the list of the lowest of them.
@@ -72,7 +72,7 @@ def _verify(threshold: float, shared: int):
             part = slice(start, start + (1 << 16))
             common = seen[a[part]][:, :, None] == seen[b[part]][:, None, :]
             lowest = np.where(common.any(2), seen[a[part]], np.iinfo(np.int64).max).min(1)
-            drop = (common.sum((1, 2)) < shared) | (lowest != pivot)
+            drop = lowest != pivot
             linked[a[part][drop], b[part][drop]] = False
         label, links = np.arange(len(ids)), linked @ copies
         a, b = np.nonzero(linked)
@@ -93,20 +93,38 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, most: int) -> np.ndarray:
-    """About as many pivots as the square root of the vectors, ``most`` at most."""
+def spread_out(candidates: np.ndarray, most: int, closest: float) -> np.ndarray:
+    """The first ``most`` candidates whose cosine to all chosen before is under ``closest``."""
+    chosen, count = np.empty((min(most, len(candidates)), candidates.shape[1])), 0
+    for candidate in candidates:
+        if count == len(chosen):
+            break
+        if not count or (chosen[:count] @ candidate).max() < closest:
+            chosen[count] = candidate
+            count += 1
+    return chosen[:count]
+
+
+def choose_pivots(vectors: DataFrame, most: int, threshold: float) -> np.ndarray:
+    """About as many pivots as the square root of the vectors, ``most`` at most.
+
+    Pivots are more than twice the linking angle apart. Otherwise a large group of
+    near-copies would supply many pivots, and each member would see other ones first.
+    """
     count = min(most, max(16, int(vectors.count() ** 0.5)))
-    chosen = vectors.orderBy(F.xxhash64("first_id"), "first_id").limit(count).select("vector").toArrow()
-    return _unit(_matrix(chosen.column("vector").combine_chunks())) if chosen.num_rows else np.zeros((0, 1))
+    sample = vectors.orderBy(F.xxhash64("first_id"), "first_id").limit(4 * count).select("vector").toArrow()
+    if not sample.num_rows:
+        return np.zeros((0, 1))
+    return spread_out(_unit(_matrix(sample.column("vector").combine_chunks())), count, max(0.5, 2 * threshold**2 - 1))
 
 
 def linked_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                    label_col: str = "label", threshold: float = 0.93, nearest: int = 8,
-                   shared: int = 2, most_pivots: int = 4096) -> DataFrame:
+                   most_pivots: int = 4096) -> DataFrame:
     """Link vectors of one label whose cosine is ``threshold`` or more.
 
-    Every vector is indexed under its ``nearest`` pivots, and pairs that share at least
-    ``shared`` of them are verified. Returns a row per vector: the id, ``n_links`` (other
+    Every vector is indexed under its ``nearest`` pivots, and pairs that share one of them
+    are verified. Returns a row per vector: the id, ``n_links`` (other
     vectors linked directly), ``component_id`` (smallest id that links lead to, its own
     included) and ``kept`` (the id is the component's smallest). Equal vectors are compared
     once and counted by their number.
@@ -126,13 +144,13 @@ def linked_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: st
         F.min("id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
     kinds = distinct.schema
     lists = distinct.mapInArrow(
-        _describe(choose_pivots(distinct, most_pivots), nearest),
+        _describe(choose_pivots(distinct, most_pivots, threshold), nearest),
         f"pivot int, label {kinds['label'].dataType.simpleString()}, first_id long, copies long, "
         "vector array<double>, seen array<int>")
     found = materialized(
         in_blocks(materialized(lists, "pivot-lists"), ["label", "pivot"], "first_id", BLOCK_VECTORS)
         .groupBy("label", "pivot", "low", "high")
-        .applyInArrow(_verify(threshold, shared), "first_id long, links long, joined long"), "vector-links")
+        .applyInArrow(_verify(threshold), "first_id long, links long, joined long"), "vector-links")
     components = connected_components(found, "first_id", "joined")
     linked = (distinct.join(found.groupBy("first_id").agg(F.sum("links").alias("links")), "first_id", "left")
               .join(components, F.col("first_id") == F.col("id"), "left")

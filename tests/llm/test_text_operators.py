@@ -87,6 +87,17 @@ def test_vector_links_match_every_pair(spark):
     assert linked_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_linked_whole(spark):
+    draw = np.random.default_rng(5)
+    group = draw.normal(size=32) + draw.normal(size=(900, 32)) * 0.12
+    vectors = np.concatenate([group, draw.normal(size=(1800, 32))])
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in linked_vectors(table, nearest=3).collect()}
+    assert want[:900].min() > 500 and [got[k] for k in range(len(vectors))] == want.tolist()
+
+
 # --- chats: all texts here are made up for the test ---
 
 
