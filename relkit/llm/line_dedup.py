@@ -2,9 +2,10 @@
 
 A line's signature comes from its character shingles of ``_SIGNATURE_CHARS`` characters
 that start at a word. Lines that share two of their lowest shingle hashes are candidates,
-and each is compared with the first line of that band. Candidates are verified by the exact
-Jaccard similarity of all their character shingles; verified links are joined to components
-by a distributed union-find, and the first line of each component stays.
+verified by the exact Jaccard similarity of all their character shingles. Each is compared
+with the first line of its band, and links are joined to components by a distributed
+union-find. Then all lines of a band that aren't in one component yet are compared with each
+other, so no two candidates are left apart. The first line of each component stays.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from relkit.llm.components import connected_components
-from relkit.llm.scale import BROADCAST_ROWS, row_key, small_enough
+from relkit.llm.scale import BROADCAST_ROWS, in_blocks, row_key, small_enough
 from relkit.sources.workspace import materialized
 
 _SIGNATURE_CHARS = 12
 _LOWEST = 4  # hashes a signature keeps; each two of them make a band
+#: More lines than this in one band are compared block by block, in separate tasks.
+BLOCK_LINES = 1024
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
@@ -49,6 +52,29 @@ def _alike(content: Column, other: Column, shingle_chars: int, similarity: float
     return F.exists(counts, lambda n: n["shared"] >= similarity * (n["both"] - n["shared"]))
 
 
+def _links(pairs: DataFrame, contents: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
+    """The ``pairs`` (``line`` and ``leader``) whose texts are similar."""
+    return (pairs.join(contents, "line")
+            .join(contents.select(F.col("line").alias("leader"), F.col("content").alias("other")), "leader")
+            .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity)))
+
+
+def _pairs_left(banded: DataFrame, components: DataFrame) -> DataFrame:
+    """Every two lines of a band that are in different components, with these components."""
+    placed = (banded.join(small_enough(components), "line", "left")
+              .withColumn("component", F.coalesce("component", "line")))
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least != most").select("band"))
+    parts = materialized(in_blocks(materialized(placed.join(small_enough(materialized(mixed, "mixed-bands")), "band"),
+                                                "mixed-lines"), ["band"], "line", BLOCK_LINES), "line-blocks")
+    other = parts.select("band", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
+                         F.col("component").alias("leader_component"))
+    # Lines of one block meet in the block's own part, others where their blocks meet.
+    return (parts.join(other, ["band", "low", "high"])
+            .where("component < leader_component AND (low = high OR block != leader_block)")
+            .select("line", "leader", "component", "leader_component").distinct())
+
+
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle_chars: int = 5, similarity: float = 0.8, least_chars: int = 20) -> DataFrame:
     """The lines to drop: ``document_key``, ``at`` (position from 0) of all but the first
@@ -69,12 +95,18 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     contents = materialized(
         lines.join(small_enough(places), ["line", "document_key", "at"]).groupBy("line")
         .agg(F.min("content").alias("content")), "candidate-contents")
-    links = (pairs.join(contents, "line")
-             .join(contents.select(F.col("line").alias("leader"), F.col("content").alias("other")), "leader")
-             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity))
-             .select("leader", "line"))
+    links = _links(pairs, contents, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
+    several = banded.join(small_enough(leaders.select("band")), "band")
+    more = materialized(_links(_pairs_left(several, joined), contents, shingle_chars, similarity)
+                        .select("component", "leader_component").distinct(), "further-links")
+    merged = materialized(connected_components(more, "component", "leader_component")
+                          .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")
+    # A line without links so far is its own component.
+    single = merged.select(F.col("component").alias("line"), "component").join(joined, "line", "left_anti")
+    joined = materialized(joined.unionByName(single).join(small_enough(merged), "component", "left")
+                          .select("line", F.coalesce("merged", "component").alias("component")), "joined-lines")
     grouped = (signed.drop("lowest").join(small_enough(joined), "line", "left")
                .select("id", "document_key", "at", F.coalesce("component", "line").alias("component")))
     first = materialized(grouped.groupBy("component").agg(F.min(F.struct("id", "document_key", "at")).alias("first"), F.count("*").alias("lines"))

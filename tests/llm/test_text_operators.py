@@ -166,6 +166,18 @@ def test_similar_lines_stay_once(spark, monkeypatch):
     assert drop_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_similar_lines_under_a_frequent_phrase_stay_once(spark):
+    phrase = " ".join(made_up_words(50, 28))
+    tails = [" ".join(made_up_words(100 + k, 12)) for k in range(40)]
+    lines = [f"{phrase} {tail}{end}" for tail in tails for end in ("", "z", "y")]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    for block in (line_dedup.BLOCK_LINES, 8):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(line_dedup, "BLOCK_LINES", block)
+            kept = drop_repeated_lines(documents).where("text != ''").collect()
+        assert sorted(r.text for r in kept) == sorted(lines[::3])
+
+
 # --- leaks ---
 
 
