@@ -1,8 +1,10 @@
 """Keep one of each group of similar lines across all documents, by MinHash.
 
-A line's signature comes from its character shingles of ``_SIGNATURE_CHARS`` characters
-that start at a word. Lines that share two of their lowest shingle hashes are candidates,
-verified by the exact Jaccard similarity of all their character shingles. Each is compared
+A line's signature comes from the hashes of all its character shingles, in order on a ring:
+from each of ``_BANDS`` fixed points, the next ``_ROWS`` hashes make a band. Two lines of
+similarity s share a band with a chance of s ** ``_ROWS``, so at 0.8 about 99.5% of pairs
+share at least one. Lines that share a band are candidates, verified by the exact Jaccard
+similarity of their character shingles. Each is compared
 with the first line of its band, and links are joined to components by a distributed
 union-find. Then all lines of a band that aren't in one component yet are compared with each
 other, so no two candidates are left apart. The first line of each component stays.
@@ -16,8 +18,8 @@ from relkit.llm.components import connected_components
 from relkit.llm.scale import BROADCAST_ROWS, in_blocks, row_key, small_enough
 from relkit.sources.workspace import materialized
 
-_SIGNATURE_CHARS = 12
-_LOWEST = 4  # hashes a signature keeps; each two of them make a band
+_BANDS = 10
+_ROWS = 4
 #: More lines than this in one band are compared block by block, in separate tasks.
 BLOCK_LINES = 1024
 
@@ -29,24 +31,26 @@ def _lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -
             .where(F.length("content") >= least_chars).withColumn("line", F.xxhash64("content")))
 
 
-def _signature(content: Column) -> Column:
-    shingles = F.regexp_extract_all(content, F.lit(rf"(?s)(?<!\S)(?=(.{{1,{_SIGNATURE_CHARS}}}))"), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, _LOWEST)
+def _shingles(text: Column, shingle_chars: int) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{shingle_chars}}}))"), F.lit(1)))
 
 
-def _bands(lowest: str) -> Column:
-    """A key for each two of the lowest hashes; for the only one, if there is one only."""
-    pairs = F.flatten(F.transform(lowest, lambda x, i: F.transform(
-        F.slice(lowest, i + 2, _LOWEST), lambda y: F.xxhash64(x, y))))
-    return F.when(F.size(lowest) > 1, pairs).otherwise(F.col(lowest))
+def _bands(content: Column, shingle_chars: int) -> Column:
+    """The keys of a line's bands; null for a line shorter than a shingle."""
+    points = F.array(*(F.lit(k * (2**64 // _BANDS) - 2**63) for k in range(_BANDS)))
+    hashes = F.sort_array(F.transform(_shingles(content, shingle_chars), lambda x: F.xxhash64(x)))
+    # Sorted among the hashes, a point's position tells how many of them lie before it.
+    rings = F.transform(F.array(hashes), lambda h: F.struct(
+        F.concat(h, F.slice(h, 1, _ROWS - 1)).alias("ring"), F.sort_array(F.concat(h, points)).alias("merged")))
+    keys = F.flatten(F.transform(rings, lambda r: F.transform(points, lambda point, k: F.xxhash64(
+        F.slice(r["ring"], (F.array_position(r["merged"], point) - k).cast("int"), _ROWS)))))
+    return F.when(F.length(content) >= shingle_chars, F.array_distinct(keys))
 
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
     """Whether the Jaccard similarity of two lines' character shingles is high enough."""
-    shingles = lambda text: F.array_distinct(
-        F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{shingle_chars}}}))"), F.lit(1)))
     # A list of one pair, so that each line's shingles are made once.
-    pair = F.array(F.struct(shingles(content).alias("a"), shingles(other).alias("b")))
+    pair = F.array(F.struct(_shingles(content, shingle_chars).alias("a"), _shingles(other, shingle_chars).alias("b")))
     counts = F.transform(pair, lambda p: F.struct(F.size(F.array_intersect(p["a"], p["b"])).alias("shared"),
                                                   (F.size(p["a"]) + F.size(p["b"])).alias("both")))
     return F.exists(counts, lambda n: n["shared"] >= similarity * (n["both"] - n["shared"]))
@@ -80,9 +84,9 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """The lines to drop: ``document_key``, ``at`` (position from 0) of all but the first
     line of each component. First is the line of the smallest id, then the first in it."""
     lines = _lines(documents, id_col, text_col, least_chars)
-    signed = materialized(lines.select("id", "document_key", "at", "line", _signature(F.col("content")).alias("lowest")),
-                          "line-signatures")
-    banded = signed.select("line", F.explode(_bands("lowest")).alias("band"))
+    signed = materialized(lines.select("id", "document_key", "at", "line",
+                                       _bands(F.col("content"), shingle_chars).alias("bands")), "line-signatures")
+    banded = signed.select("line", F.explode("bands").alias("band"))
     leaders = materialized(
         banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
         .where("leader != last").drop("last"), "band-leaders")
@@ -107,7 +111,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     single = merged.select(F.col("component").alias("line"), "component").join(joined, "line", "left_anti")
     joined = materialized(joined.unionByName(single).join(small_enough(merged), "component", "left")
                           .select("line", F.coalesce("merged", "component").alias("component")), "joined-lines")
-    grouped = (signed.drop("lowest").join(small_enough(joined), "line", "left")
+    grouped = (signed.drop("bands").join(small_enough(joined), "line", "left")
                .select("id", "document_key", "at", F.coalesce("component", "line").alias("component")))
     first = materialized(grouped.groupBy("component").agg(F.min(F.struct("id", "document_key", "at")).alias("first"), F.count("*").alias("lines"))
                          .where("lines > 1").drop("lines"), "first-lines")

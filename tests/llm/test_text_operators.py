@@ -178,6 +178,12 @@ def test_similar_lines_under_a_frequent_phrase_stay_once(spark):
         assert sorted(r.text for r in kept) == sorted(lines[::3])
 
 
+def test_similar_lines_without_blanks_may_differ_at_their_start(spark):
+    lines = ["".join(made_up_words(k, 30)) for k in range(20)]
+    documents = spark.createDataFrame(list(enumerate(lines + ["#" + line[1:] for line in lines])), "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(documents).where("text != ''").orderBy("doc_id").collect()] == lines
+
+
 # --- leaks ---
 
 
