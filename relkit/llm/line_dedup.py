@@ -1,13 +1,13 @@
 """Keep one of each group of similar lines across all documents, by MinHash.
 
-A line's signature comes from the hashes of all its character shingles, in order on a ring:
-from each of ``_BANDS`` fixed points, the next ``_ROWS`` hashes make a band. Two lines of
-similarity s share a band with a chance of s ** ``_ROWS``, so at 0.8 about 99.5% of pairs
-share at least one. Lines that share a band are candidates, verified by the exact Jaccard
-similarity of their character shingles. Each is compared
-with the first line of its band, and links are joined to components by a distributed
-union-find. Then all lines of a band that aren't in one component yet are compared with each
-other, so no two candidates are left apart. The first line of each component stays.
+Equal lines count as one from the start, however often they occur. A line's signature comes from
+the hashes of all its character shingles, in order on a ring: from each of ``_BANDS`` fixed points,
+the next ``_ROWS`` hashes make a band. Two lines of similarity s share a band with a chance of about
+s ** ``_ROWS``, so at 0.8 about 99.8% of pairs share at least one. Lines that share a band are
+candidates, verified by the exact Jaccard similarity of their character shingles. Each is compared
+with the first line of its band, and links are joined to components by a distributed union-find.
+Then all lines of a band that aren't in one component yet are compared with each other, so no two
+candidates are left apart. The first line of each component stays.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from relkit.llm.components import connected_components
 from relkit.llm.scale import BROADCAST_ROWS, in_blocks, row_key, small_enough
 from relkit.sources.workspace import materialized
 
-_BANDS = 10
-_ROWS = 4
+_BANDS = 20
+_ROWS = 6
 #: More lines than this in one band are compared block by block, in separate tasks.
 BLOCK_LINES = 1024
 
@@ -32,30 +32,46 @@ def _lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -
 
 
 def _shingles(text: Column, shingle_chars: int) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{shingle_chars}}}))"), F.lit(1)))
+    """All shingles: those that start at each of ``shingle_chars`` offsets and follow each other."""
+    follow = F.lit(rf"(?s).{{{shingle_chars}}}")
+    return F.flatten(F.array(*(F.regexp_extract_all(F.substring(text, k + 1, 2**31 - 1), follow, F.lit(0)) for k in range(shingle_chars))))
 
 
-def _bands(content: Column, shingle_chars: int) -> Column:
-    """The keys of a line's bands; null for a line shorter than a shingle."""
-    points = F.array(*(F.lit(k * (2**64 // _BANDS) - 2**63) for k in range(_BANDS)))
-    hashes = F.sort_array(F.transform(_shingles(content, shingle_chars), lambda x: F.xxhash64(x)))
-    # Sorted among the hashes, a point's position tells how many of them lie before it.
-    rings = F.transform(F.array(hashes), lambda h: F.struct(
-        F.concat(h, F.slice(h, 1, _ROWS - 1)).alias("ring"), F.sort_array(F.concat(h, points)).alias("merged")))
-    keys = F.flatten(F.transform(rings, lambda r: F.transform(points, lambda point, k: F.xxhash64(
-        F.slice(r["ring"], (F.array_position(r["merged"], point) - k).cast("int"), _ROWS)))))
-    return F.when(F.length(content) >= shingle_chars, F.array_distinct(keys))
+def _signature(content: Column, shingle_chars: int) -> Column:
+    """How many shingles a line has, and the keys of its bands."""
+    # Hashes are odd and points even, so none is taken for the other.
+    points = F.array(*(F.lit(k * (2**64 // _BANDS) // 2 * 2 - 2**63) for k in range(_BANDS)))
+    hashes = F.transform(_shingles(content, shingle_chars), lambda x: F.xxhash64(x).bitwiseOR(F.lit(1)))
+    ring = F.sort_array(F.array_distinct(F.concat(hashes, points)))
+
+    def band(ring: Column, point: Column) -> Column:
+        # The next hashes after the point; for short lines, points among them tell nothing.
+        near = F.slice(ring, F.array_position(ring, point).cast("int"), 2 * _ROWS)
+        return F.xxhash64(F.slice(F.filter(near, lambda x: x.bitwiseAND(F.lit(1)) == 1), 1, _ROWS))
+
+    # Lists of one, so that each step is taken once.
+    keys = F.transform(F.array(F.concat(ring, F.slice(ring, 1, 2 * _ROWS))), lambda r: F.struct(
+        (F.size(r) - _BANDS - 2 * _ROWS).alias("size"),
+        F.array_distinct(F.transform(points, lambda p: band(r, p))).alias("bands")))
+    return keys[0]
 
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
     """Whether the Jaccard similarity of two lines' character shingles is high enough."""
     # A list of one pair, so that each line's shingles are made once.
-    pair = F.array(F.struct(_shingles(content, shingle_chars).alias("a"), _shingles(other, shingle_chars).alias("b")))
+    distinct = lambda text: F.array_distinct(_shingles(text, shingle_chars))
+    pair = F.array(F.struct(distinct(content).alias("a"), distinct(other).alias("b")))
     counts = F.transform(pair, lambda p: F.struct(F.size(F.array_intersect(p["a"], p["b"])).alias("shared"),
                                                   (F.size(p["a"]) + F.size(p["b"])).alias("both")))
     return F.exists(counts, lambda n: n["shared"] >= similarity * (n["both"] - n["shared"]))
 
 
+def _near_in_size(size: str, other: str, similarity: float) -> Column:
+    """Sets can only be similar if the smaller has that share of the larger one's size. Hashes
+    of different shingles may be equal, which one in a hundred allows for."""
+    return F.least(size, other) >= 0.99 * similarity * F.greatest(size, other)
+
+
 def _links(pairs: DataFrame, contents: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
     """The ``pairs`` (``line`` and ``leader``) whose texts are similar."""
     return (pairs.join(contents, "line")
@@ -63,7 +79,7 @@ def _links(pairs: DataFrame, contents: DataFrame, shingle_chars: int, similarity
             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity)))
 
 
-def _pairs_left(banded: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_left(banded: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
     """Every two lines of a band that are in different components, with these components."""
     placed = (banded.join(small_enough(components), "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
@@ -72,10 +88,11 @@ def _pairs_left(banded: DataFrame, components: DataFrame) -> DataFrame:
     parts = materialized(in_blocks(materialized(placed.join(small_enough(materialized(mixed, "mixed-bands")), "band"),
                                                 "mixed-lines"), ["band"], "line", BLOCK_LINES), "line-blocks")
     other = parts.select("band", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
-                         F.col("component").alias("leader_component"))
+                         F.col("component").alias("leader_component"), F.col("size").alias("leader_size"))
     # Lines of one block meet in the block's own part, others where their blocks meet.
     return (parts.join(other, ["band", "low", "high"])
             .where("component < leader_component AND (low = high OR block != leader_block)")
+            .where(_near_in_size("size", "leader_size", similarity))
             .select("line", "leader", "component", "leader_component").distinct())
 
 
@@ -84,26 +101,25 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """The lines to drop: ``document_key``, ``at`` (position from 0) of all but the first
     line of each component. First is the line of the smallest id, then the first in it."""
     lines = _lines(documents, id_col, text_col, least_chars)
-    signed = materialized(lines.select("id", "document_key", "at", "line",
-                                       _bands(F.col("content"), shingle_chars).alias("bands")), "line-signatures")
-    banded = signed.select("line", F.explode("bands").alias("band"))
+    places = materialized(lines.select("id", "document_key", "at", "line"), "line-places")
+    distinct = materialized(places.groupBy("line").agg(F.min(F.struct("id", "document_key", "at")).alias("first"),
+                                                       F.count("*").alias("copies")), "distinct-lines")
+    once = lambda chosen: (lines.join(small_enough(chosen.select("line", "first.document_key", "first.at")), ["line", "document_key", "at"])
+                           .where(F.length("content") >= shingle_chars))
+    signed = materialized(once(distinct).select("line", _signature(F.col("content"), shingle_chars).alias("signature")), "line-signatures")
+    banded = signed.select("line", "signature.size", F.explode("signature.bands").alias("band"))
     leaders = materialized(
-        banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
-        .where("leader != last").drop("last"), "band-leaders")
-    pairs = materialized(banded.join(small_enough(leaders), "band").where("line != leader")
-                         .select("leader", "line").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("leader", "line")).alias("line")).distinct()
-    place = F.min(F.struct("document_key", "at")).alias("place")
-    places = materialized(signed.join(small_enough(materialized(wanted, "candidate-lines")), "line")
-                          .groupBy("line").agg(place).select("line", "place.*"), "candidate-places")
-    contents = materialized(
-        lines.join(small_enough(places), ["line", "document_key", "at"]).groupBy("line")
-        .agg(F.min("content").alias("content")), "candidate-contents")
-    links = _links(pairs, contents, shingle_chars, similarity).select("leader", "line")
+        banded.groupBy("band").agg(F.min(F.struct("line", "size")).alias("first"), F.max("line").alias("last"))
+        .where("first.line != last").select("band", F.col("first.line").alias("leader"), F.col("first.size").alias("leader_size")), "band-leaders")
+    several = materialized(banded.join(small_enough(leaders), "band"), "banded-lines")
+    wanted = materialized(several.select("line").distinct(), "candidate-lines")
+    contents = materialized(once(materialized(distinct.join(small_enough(wanted), "line"), "candidate-places"))
+                            .select("line", "content"), "candidate-contents")
+    pairs = several.where("line != leader").where(_near_in_size("size", "leader_size", similarity)).select("leader", "line").distinct()
+    links = _links(materialized(pairs, "line-pairs"), contents, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
-    several = banded.join(small_enough(leaders.select("band")), "band")
-    more = materialized(_links(_pairs_left(several, joined), contents, shingle_chars, similarity)
+    more = materialized(_links(_pairs_left(several.select("line", "size", "band"), joined, similarity), contents, shingle_chars, similarity)
                         .select("component", "leader_component").distinct(), "further-links")
     merged = materialized(connected_components(more, "component", "leader_component")
                           .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")
@@ -111,12 +127,12 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     single = merged.select(F.col("component").alias("line"), "component").join(joined, "line", "left_anti")
     joined = materialized(joined.unionByName(single).join(small_enough(merged), "component", "left")
                           .select("line", F.coalesce("merged", "component").alias("component")), "joined-lines")
-    grouped = (signed.drop("bands").join(small_enough(joined), "line", "left")
-               .select("id", "document_key", "at", F.coalesce("component", "line").alias("component")))
-    first = materialized(grouped.groupBy("component").agg(F.min(F.struct("id", "document_key", "at")).alias("first"), F.count("*").alias("lines"))
-                         .where("lines > 1").drop("lines"), "first-lines")
-    return (grouped.join(small_enough(first), "component")
-            .where((F.col("document_key") != F.col("first.document_key")) | (F.col("at") != F.col("first.at")))
+    grouped = distinct.join(small_enough(joined), "line", "left").withColumn("component", F.coalesce("component", "line"))
+    kept = (grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"))
+            .where("copies > 1").drop("copies"))
+    repeated = materialized(grouped.join(kept, "component").select("line", "kept"), "repeated-groups")
+    return (places.join(small_enough(repeated), "line")
+            .where((F.col("document_key") != F.col("kept.document_key")) | (F.col("at") != F.col("kept.at")))
             .select("document_key", "at").distinct())
 
 
