@@ -40,8 +40,9 @@ _MAGIC = int.from_bytes(b"token-8b", "little")
 _END = "-ids-end"
 _HEADER = 8
 NO_ID = -(1 << 63)  # stands for a null document id
-#: A worker remembers the ids of so many different words, then starts anew.
-_KNOWN_WORDS = 1_000_000
+#: A worker remembers the ids of so many different words, from task to task, then starts anew.
+_KNOWN_WORDS = 600_000
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def _most_together(ids: np.ndarray) -> np.ndarray:
@@ -196,7 +197,7 @@ def _write_sections(tokenizer_json: str, end_id: int, words_apart: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        encoder = WordEncoder(tokenizer) if words_apart else None
+        encoder = _ENCODERS.setdefault(tokenizer_json, WordEncoder(tokenizer)) if words_apart else None
         part = TaskContext.get().partitionId()
         for batch in in_pieces(batches, most_bytes=1 << 23):
             texts = batch.column("text")
