@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relkit.operators.rows import row_hash
+
 
 def spread_nulls(key: Column, spreader: Column) -> tuple[Column, Column]:
     """Join columns for a nullable ``key``: ``(value, is_null)``.
@@ -101,7 +103,7 @@ def differing_rows(rows: DataFrame, key: str) -> DataFrame:
     Whole rows are compared by a hash, whose smallest and largest value per key combine
     map-side; only the rows of keys where the two differ are looked at again.
     """
-    row = F.xxhash64(*rows.columns)
+    row = row_hash(rows.columns)
     shared = (rows.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min(row).alias("low"), F.max(row).alias("high"))
               .where("low != high").select(plain_shuffle_key(key).alias("__shared")))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.functions.dates import strict_iso_date
+from relkit.operators.rows import row_hash
 from relkit.operators.validation import classify_rows
 from relkit.plans.domain import load_row_rules
 from relkit.sources.tables import (
@@ -68,7 +69,7 @@ def classify_table(name: str, raw: DataFrame, accepted_keys: dict[str, DataFrame
     refs = [(r.rule, r.column, accepted_keys[r.parent]) for r in references_of(name)]
     rows = raw.select(*SCHEMAS[name].fieldNames())
     if not spec.has_seq:
-        rows = rows.distinct().withColumn("__row", F.xxhash64(*rows.columns))
+        rows = rows.distinct().withColumn("__row", row_hash(rows.columns))
     out = classify_rows(
         rows,
         key=spec.key,
@@ -290,7 +291,7 @@ def after_earlier_runs(name: str, classified: DataFrame, run_folders: list[str])
     # Rows of a table without a feed position are copies only if they are equal throughout.
     same = spec.copy_key if spec.copy_key != spec.key else "__row"
     columns = [c for c in classified.columns if c not in ("rule", "accepted")]
-    with_row = lambda df: df.withColumn("__row", F.xxhash64(*columns))
+    with_row = lambda df: df.withColumn("__row", row_hash(columns))
     seen = reduce(lambda a, b: a.unionByName(b), [
         with_row(spark.read.parquet(f"{f}/report")).select(same) for f in run_folders
     ])

@@ -173,3 +173,29 @@ def compact_labels(spark: SparkSession, folder: str, marker: str,
         spark.read.parquet(*[f"{a}/{out}" for a in done.values()]).write.parquet(
             f"{attempt}/{out}")
     return attempt
+
+
+# --- small files --------------------------------------------------------------------
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder`` (none if it does not exist), sorted."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file in one step; one that exists already stays as it is."""
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)

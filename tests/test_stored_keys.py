@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from relkit.operators.keys import differing_rows
 from relkit.plans import checks, loads
-from relkit.sources.tables import TABLES, read_table
+from relkit.plans.loads import append_batch, classify_table
+from relkit.sources.tables import SCHEMAS, TABLES, read_table
 
 
 @pytest.fixture
@@ -80,3 +82,15 @@ def test_an_audit_without_violations_is_empty(spark, sf0001, tmp_path):
     tables = {n: read_table(spark, sf0001, n).limit(0) for n in TABLES}
     audit = checks.write_audit(checks.integrity_audit(tables), str(tmp_path / "audit"))
     assert audit.count() == 0 and audit.columns == checks.AUDIT_COLUMNS
+
+
+def test_rows_whose_nulls_differ_share_a_key(spark, tmp_path):
+    rows = [(1, "A", None, None, None, None), (1, None, "A", None, None, None), (2, "A", None, None, None, None)]
+    locations = spark.createDataFrame(rows, SCHEMAS["locations"])
+    assert differing_rows(locations, "location_id").count() == 2
+    classified = classify_table("locations", locations, {}).collect()
+    assert sorted((r.location_id, r.rule) for r in classified if r.rule) == [(1, "duplicate_key")]
+    first = append_batch("locations", locations.limit(1), {}, str(tmp_path), "run-1")
+    second = append_batch("locations", spark.createDataFrame(rows[1:2], SCHEMAS["locations"]), {}, str(tmp_path), "run-2")
+    assert first != second
+    assert [r.rule for r in spark.read.parquet(f"{second}/report").collect()] == ["duplicate_key"]
