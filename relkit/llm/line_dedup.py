@@ -1,9 +1,12 @@
 """Keep one of each group of similar lines across all documents, by MinHash.
 
 Equal lines count as one from the start, however often they occur. A line's signature comes from
-the hashes of all its character shingles, in order on a ring: from each of ``_BANDS`` fixed points,
-the next ``_ROWS`` hashes make a band. Two lines of similarity s share a band with a chance of about
-s ** ``_ROWS``, so at 0.8 about 99.8% of pairs share at least one. Lines that share a band are
+the hashes of its character shingles, in order on a ring: from each of ``_BANDS`` fixed points, the
+next ``_ROWS`` hashes make a band. Two lines of similarity s share a band with a chance of about
+1 - (1 - s ** ``_ROWS``) ** ``_BANDS``, 99.9% at 0.8. Short lines and those with few blanks use all their
+shingles. For long lines of words, those that start a word are a fair sample and a sixth of the
+work. Lines near the border have the bands of both kinds, so similar lines always have one in common.
+Lines that share a band are
 candidates, verified by the exact Jaccard similarity of their character shingles. Each is compared
 with the first line of its band, and links are joined to components by a distributed union-find.
 Then all lines of a band that aren't in one component yet are compared with each other, so no two
@@ -19,7 +22,9 @@ from relkit.llm.scale import BROADCAST_ROWS, in_blocks, row_key, small_enough
 from relkit.sources.workspace import materialized
 
 _BANDS = 20
-_ROWS = 6
+_ROWS = 5
+#: From so many words on, the shingles that start a word are enough.
+_WORDS = 40
 #: More lines than this in one band are compared block by block, in separate tasks.
 BLOCK_LINES = 1024
 
@@ -37,11 +42,10 @@ def _shingles(text: Column, shingle_chars: int) -> Column:
     return F.flatten(F.array(*(F.regexp_extract_all(F.substring(text, k + 1, 2**31 - 1), follow, F.lit(0)) for k in range(shingle_chars))))
 
 
-def _signature(content: Column, shingle_chars: int) -> Column:
-    """How many shingles a line has, and the keys of its bands."""
-    # Hashes are odd and points even, so none is taken for the other.
+def _ring_bands(hashes: Column) -> Column:
+    """The keys of the bands of one set of odd hashes."""
+    # Points are even, so none is taken for a hash.
     points = F.array(*(F.lit(k * (2**64 // _BANDS) // 2 * 2 - 2**63) for k in range(_BANDS)))
-    hashes = F.transform(_shingles(content, shingle_chars), lambda x: F.xxhash64(x).bitwiseOR(F.lit(1)))
     ring = F.sort_array(F.array_distinct(F.concat(hashes, points)))
 
     def band(ring: Column, point: Column) -> Column:
@@ -49,11 +53,18 @@ def _signature(content: Column, shingle_chars: int) -> Column:
         near = F.slice(ring, F.array_position(ring, point).cast("int"), 2 * _ROWS)
         return F.xxhash64(F.slice(F.filter(near, lambda x: x.bitwiseAND(F.lit(1)) == 1), 1, _ROWS))
 
-    # Lists of one, so that each step is taken once.
-    keys = F.transform(F.array(F.concat(ring, F.slice(ring, 1, 2 * _ROWS))), lambda r: F.struct(
-        (F.size(r) - _BANDS - 2 * _ROWS).alias("size"),
-        F.array_distinct(F.transform(points, lambda p: band(r, p))).alias("bands")))
-    return keys[0]
+    # A list of one, so that the ring is made once.
+    return F.transform(F.array(F.concat(ring, F.slice(ring, 1, 2 * _ROWS))), lambda r: F.transform(points, lambda p: band(r, p)))[0]
+
+
+def _bands(content: Column, shingle_chars: int) -> Column:
+    """The keys of a line's bands."""
+    starts = F.regexp_extract_all(content, F.lit(rf"(?s)(?:\A|[ \t])(?=([^ \t].{{{shingle_chars - 1}}}))"), F.lit(1))
+    few = lambda words, count, chars: (F.size(words) < count) | (F.size(words) * chars < F.length(content))
+    kinds = F.transform(F.array(starts), lambda words: F.array(
+        F.when(few(words, _WORDS, 16), _shingles(content, shingle_chars)), F.when(~few(words, _WORDS // 2, 32), words)))[0]
+    hashed = F.transform(F.filter(kinds, lambda kind: kind.isNotNull()), lambda kind: F.transform(kind, lambda x: F.xxhash64(x).bitwiseOR(F.lit(1))))
+    return F.array_distinct(F.flatten(F.transform(hashed, _ring_bands)))
 
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
@@ -66,12 +77,6 @@ def _alike(content: Column, other: Column, shingle_chars: int, similarity: float
     return F.exists(counts, lambda n: n["shared"] >= similarity * (n["both"] - n["shared"]))
 
 
-def _near_in_size(size: str, other: str, similarity: float) -> Column:
-    """Sets can only be similar if the smaller has that share of the larger one's size. Hashes
-    of different shingles may be equal, which one in a hundred allows for."""
-    return F.least(size, other) >= 0.99 * similarity * F.greatest(size, other)
-
-
 def _links(pairs: DataFrame, contents: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
     """The ``pairs`` (``line`` and ``leader``) whose texts are similar."""
     return (pairs.join(contents, "line")
@@ -79,7 +84,7 @@ def _links(pairs: DataFrame, contents: DataFrame, shingle_chars: int, similarity
             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity)))
 
 
-def _pairs_left(banded: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+def _pairs_left(banded: DataFrame, components: DataFrame) -> DataFrame:
     """Every two lines of a band that are in different components, with these components."""
     placed = (banded.join(small_enough(components), "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
@@ -88,11 +93,10 @@ def _pairs_left(banded: DataFrame, components: DataFrame, similarity: float) ->
     parts = materialized(in_blocks(materialized(placed.join(small_enough(materialized(mixed, "mixed-bands")), "band"),
                                                 "mixed-lines"), ["band"], "line", BLOCK_LINES), "line-blocks")
     other = parts.select("band", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
-                         F.col("component").alias("leader_component"), F.col("size").alias("leader_size"))
+                         F.col("component").alias("leader_component"))
     # Lines of one block meet in the block's own part, others where their blocks meet.
     return (parts.join(other, ["band", "low", "high"])
             .where("component < leader_component AND (low = high OR block != leader_block)")
-            .where(_near_in_size("size", "leader_size", similarity))
             .select("line", "leader", "component", "leader_component").distinct())
 
 
@@ -106,20 +110,20 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                                                        F.count("*").alias("copies")), "distinct-lines")
     once = lambda chosen: (lines.join(small_enough(chosen.select("line", "first.document_key", "first.at")), ["line", "document_key", "at"])
                            .where(F.length("content") >= shingle_chars))
-    signed = materialized(once(distinct).select("line", _signature(F.col("content"), shingle_chars).alias("signature")), "line-signatures")
-    banded = signed.select("line", "signature.size", F.explode("signature.bands").alias("band"))
+    signed = materialized(once(distinct).select("line", _bands(F.col("content"), shingle_chars).alias("bands")), "line-signatures")
+    banded = signed.select("line", F.explode("bands").alias("band"))
     leaders = materialized(
-        banded.groupBy("band").agg(F.min(F.struct("line", "size")).alias("first"), F.max("line").alias("last"))
-        .where("first.line != last").select("band", F.col("first.line").alias("leader"), F.col("first.size").alias("leader_size")), "band-leaders")
+        banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
+        .where("leader != last").drop("last"), "band-leaders")
     several = materialized(banded.join(small_enough(leaders), "band"), "banded-lines")
     wanted = materialized(several.select("line").distinct(), "candidate-lines")
     contents = materialized(once(materialized(distinct.join(small_enough(wanted), "line"), "candidate-places"))
                             .select("line", "content"), "candidate-contents")
-    pairs = several.where("line != leader").where(_near_in_size("size", "leader_size", similarity)).select("leader", "line").distinct()
+    pairs = several.where("line != leader").select("leader", "line").distinct()
     links = _links(materialized(pairs, "line-pairs"), contents, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
-    more = materialized(_links(_pairs_left(several.select("line", "size", "band"), joined, similarity), contents, shingle_chars, similarity)
+    more = materialized(_links(_pairs_left(several.select("line", "band"), joined), contents, shingle_chars, similarity)
                         .select("component", "leader_component").distinct(), "further-links")
     merged = materialized(connected_components(more, "component", "leader_component")
                           .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")
