@@ -42,29 +42,30 @@ def _shingles(text: Column, shingle_chars: int) -> Column:
     return F.flatten(F.array(*(F.regexp_extract_all(F.substring(text, k + 1, 2**31 - 1), follow, F.lit(0)) for k in range(shingle_chars))))
 
 
-def _ring_bands(hashes: Column) -> Column:
-    """The keys of the bands of one set of odd hashes."""
-    # Points are even, so none is taken for a hash.
-    points = F.array(*(F.lit(k * (2**64 // _BANDS) // 2 * 2 - 2**63) for k in range(_BANDS)))
-    ring = F.sort_array(F.array_distinct(F.concat(hashes, points)))
-
-    def band(ring: Column, point: Column) -> Column:
-        # The next hashes after the point; for short lines, points among them tell nothing.
-        near = F.slice(ring, F.array_position(ring, point).cast("int"), 2 * _ROWS)
-        return F.xxhash64(F.slice(F.filter(near, lambda x: x.bitwiseAND(F.lit(1)) == 1), 1, _ROWS))
-
-    # A list of one, so that the ring is made once.
-    return F.transform(F.array(F.concat(ring, F.slice(ring, 1, 2 * _ROWS))), lambda r: F.transform(points, lambda p: band(r, p)))[0]
-
-
-def _bands(content: Column, shingle_chars: int) -> Column:
-    """The keys of a line's bands."""
+def _hashes(content: Column, shingle_chars: int) -> Column:
+    """One or two sets of odd hashes: those of all shingles, of the ones that start a word, or both."""
     starts = F.regexp_extract_all(content, F.lit(rf"(?s)(?:\A|[ \t])(?=([^ \t].{{{shingle_chars - 1}}}))"), F.lit(1))
     few = lambda words, count, chars: (F.size(words) < count) | (F.size(words) * chars < F.length(content))
     kinds = F.transform(F.array(starts), lambda words: F.array(
         F.when(few(words, _WORDS, 16), _shingles(content, shingle_chars)), F.when(~few(words, _WORDS // 2, 32), words)))[0]
-    hashed = F.transform(F.filter(kinds, lambda kind: kind.isNotNull()), lambda kind: F.transform(kind, lambda x: F.xxhash64(x).bitwiseOR(F.lit(1))))
-    return F.array_distinct(F.flatten(F.transform(hashed, _ring_bands)))
+    return F.transform(F.filter(kinds, lambda kind: kind.isNotNull()),
+                       lambda kind: F.transform(kind, lambda x: F.xxhash64(x).bitwiseOR(F.lit(1))))
+
+
+def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """A row for every band of every line: ``line`` and ``band``.
+
+    Rings and points are rows, not nested functions, so that Spark compiles the search in them.
+    """
+    # Points are even, so none is taken for a hash.
+    points = F.array(*(F.lit(k * (2**64 // _BANDS) // 2 * 2 - 2**63) for k in range(_BANDS)))
+    rings = (lines.select("line", F.explode(_hashes(F.col("content"), shingle_chars)).alias("hashes"))
+             .select("line", F.sort_array(F.array_distinct(F.concat("hashes", points))).alias("ring"))
+             .select("line", F.concat("ring", F.slice("ring", 1, 2 * _ROWS)).alias("ring")))
+    # The next hashes after the point; for short lines, points among them tell nothing.
+    near = F.slice("ring", F.array_position("ring", F.col("point")).cast("int"), 2 * _ROWS)
+    return (rings.select("line", "ring", F.explode(points).alias("point"))
+            .select("line", F.xxhash64(F.slice(F.array_except(near, points), 1, _ROWS)).alias("band")))
 
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
@@ -100,6 +101,20 @@ def _pairs_left(banded: DataFrame, components: DataFrame) -> DataFrame:
             .select("line", "leader", "component", "leader_component").distinct())
 
 
+def _mostly_once(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``lines`` without further copies of the most repeated ones.
+
+    As many repeated lines as can be broadcast are left once. Rarer ones may keep their few
+    copies: to sign them again costs less than to move all texts.
+    """
+    copies = 2
+    while (repeated := distinct.where(F.col("copies") >= copies)).limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
+        copies *= 2
+    first = repeated.select("line", F.col("first.document_key").alias("first_key"), F.col("first.at").alias("first_at"))
+    return (lines.join(F.broadcast(first), "line", "left")
+            .where("first_key IS NULL OR (document_key = first_key AND at = first_at)").select("line", "content"))
+
+
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle_chars: int = 5, similarity: float = 0.8, least_chars: int = 20) -> DataFrame:
     """The lines to drop: ``document_key``, ``at`` (position from 0) of all but the first
@@ -108,17 +123,16 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     places = materialized(lines.select("id", "document_key", "at", "line"), "line-places")
     distinct = materialized(places.groupBy("line").agg(F.min(F.struct("id", "document_key", "at")).alias("first"),
                                                        F.count("*").alias("copies")), "distinct-lines")
-    once = lambda chosen: (lines.join(small_enough(chosen.select("line", "first.document_key", "first.at")), ["line", "document_key", "at"])
-                           .where(F.length("content") >= shingle_chars))
-    signed = materialized(once(distinct).select("line", _bands(F.col("content"), shingle_chars).alias("bands")), "line-signatures")
-    banded = signed.select("line", F.explode("bands").alias("band"))
+    banded = materialized(_banded(_mostly_once(lines, distinct).where(F.length("content") >= shingle_chars),
+                                  shingle_chars), "line-bands")
     leaders = materialized(
         banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
         .where("leader != last").drop("last"), "band-leaders")
-    several = materialized(banded.join(small_enough(leaders), "band"), "banded-lines")
+    several = materialized(banded.join(small_enough(leaders), "band").distinct(), "banded-lines")
     wanted = materialized(several.select("line").distinct(), "candidate-lines")
-    contents = materialized(once(materialized(distinct.join(small_enough(wanted), "line"), "candidate-places"))
-                            .select("line", "content"), "candidate-contents")
+    chosen = materialized(distinct.join(small_enough(wanted), "line").select("line", "first.document_key", "first.at"), "candidate-places")
+    contents = materialized(lines.join(small_enough(chosen), ["line", "document_key", "at"])
+                            .select("line", "content").dropDuplicates(["line"]), "candidate-contents")
     pairs = several.where("line != leader").select("leader", "line").distinct()
     links = _links(materialized(pairs, "line-pairs"), contents, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
