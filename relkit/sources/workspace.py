@@ -92,6 +92,27 @@ def materialized(df, label: str):
     return spark.read.parquet(path)
 
 
+class PassingTable:
+    """A large table that a job needs for a few steps only.
+
+    ``with PassingTable(df, label) as table:`` writes ``df`` like :func:`materialized` and
+    removes the written folder at the end of the block. Everything that reads ``table`` must be
+    written by then.
+    """
+
+    def __init__(self, df, label: str):
+        self._df, self._spark = df, df.sparkSession
+        self._path = job_folder(self._spark, label)
+
+    def __enter__(self):
+        self._df.write.parquet(self._path)
+        return self._spark.read.parquet(self._path)
+
+    def __exit__(self, *error) -> None:
+        fs, folder = _fs_path(self._spark, self._path)
+        fs.delete(folder, True)
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders of ``folder`` (none if it does not exist), sorted."""
     fs, hpath = _fs_path(spark, folder)
