@@ -6,10 +6,10 @@ next ``_ROWS`` hashes make a band. Two lines of similarity s share a band with a
 1 - (1 - s ** ``_ROWS``) ** ``_BANDS``, 99.9% at 0.8. Short lines and those with few blanks use all their
 shingles. For long lines of words, those that start a word are a fair sample and a sixth of the
 work. Lines near the border have the bands of both kinds, so similar lines always have one in common.
-Lines that share a band are
-candidates, verified by the exact Jaccard similarity of their character shingles. Each is compared
-with the first line of its band, and links are joined to components by a distributed union-find.
-Then all lines of a band that aren't in one component yet are compared with each other, so no two
+
+Lines that share a band are candidates. Pairs whose bitmaps differ too much are ruled out, the others
+verified by the exact Jaccard similarity of their character shingles. Each line is compared with the
+first of its band, and links are joined to components by a distributed union-find. Then all lines of a band that aren't in one component yet are compared with each other, so no two
 candidates are left apart. The first line of each component stays.
 """
 
@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from relkit.operators.components import connected_components
 from relkit.llm.scale import BROADCAST_ROWS, in_blocks, row_key, small_enough
-from relkit.sources.workspace import materialized
+from relkit.sources.workspace import PassingTable, materialized
 
 _BANDS = 20
 _ROWS = 5
 #: From so many words on, the shingles that start a word are enough.
 _WORDS = 40
+#: Bitmaps of 1,024 bits tell most lines of up to some 1,500 characters apart.
+_WORDS_OF_BITS = 16
 #: More lines than this in one band are compared block by block, in separate tasks.
 BLOCK_LINES = 1024
 
@@ -78,9 +80,32 @@ def _alike(content: Column, other: Column, shingle_chars: int, similarity: float
     return F.exists(counts, lambda n: n["shared"] >= similarity * (n["both"] - n["shared"]))
 
 
-def _links(pairs: DataFrame, contents: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
+def _sketches(contents: DataFrame, shingle_chars: int) -> DataFrame:
+    """Each line's number of distinct shingles, and a bitmap of their hashes in ``_WORDS_OF_BITS`` numbers."""
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 58)))")
+    word = F.pmod("hash", F.lit(_WORDS_OF_BITS))
+    return (contents.select("line", F.explode(F.array_distinct(_shingles(F.col("content"), shingle_chars))).alias("shingle"))
+            .select("line", F.xxhash64("shingle").alias("hash")).groupBy("line")
+            .agg(F.count("*").alias("size"), F.array(*(F.bit_or(F.when(word == k, bit).otherwise(F.lit(0)))
+                                                       for k in range(_WORDS_OF_BITS))).alias("bits")))
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` without those whose bitmaps prove them to be too different.
+
+    Sets of n and m shingles with a Jaccard similarity of s or more differ in at most
+    (1 - s) / (1 + s) * (n + m) shingles, and their bitmaps in no more bits than that.
+    """
+    other = sketches.select(F.col("line").alias("leader"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(_WORDS_OF_BITS))
+    most = (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("other_size")) + 1e-6
+    return (pairs.join(sketches, "line").join(other, "leader")
+            .where(F.greatest(apart, F.abs(F.col("size") - F.col("other_size"))) <= most).select(pairs.columns))
+
+
+def _links(pairs: DataFrame, contents: DataFrame, sketches: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
     """The ``pairs`` (``line`` and ``leader``) whose texts are similar."""
-    return (pairs.join(contents, "line")
+    return (materialized(_possible(pairs, sketches, similarity), "possible-pairs").join(contents, "line")
             .join(contents.select(F.col("line").alias("leader"), F.col("content").alias("other")), "leader")
             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity)))
 
@@ -123,21 +148,22 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     places = materialized(lines.select("id", "document_key", "at", "line"), "line-places")
     distinct = materialized(places.groupBy("line").agg(F.min(F.struct("id", "document_key", "at")).alias("first"),
                                                        F.count("*").alias("copies")), "distinct-lines")
-    banded = materialized(_banded(_mostly_once(lines, distinct).where(F.length("content") >= shingle_chars),
-                                  shingle_chars), "line-bands")
-    leaders = materialized(
-        banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
-        .where("leader != last").drop("last"), "band-leaders")
-    several = materialized(banded.join(small_enough(leaders), "band").distinct(), "banded-lines")
+    signed = _banded(_mostly_once(lines, distinct).where(F.length("content") >= shingle_chars), shingle_chars)
+    with PassingTable(signed, "line-bands") as banded:
+        leaders = materialized(
+            banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
+            .where("leader != last").drop("last"), "band-leaders")
+        several = materialized(banded.join(small_enough(leaders), "band").distinct(), "banded-lines")
     wanted = materialized(several.select("line").distinct(), "candidate-lines")
     chosen = materialized(distinct.join(small_enough(wanted), "line").select("line", "first.document_key", "first.at"), "candidate-places")
     contents = materialized(lines.join(small_enough(chosen), ["line", "document_key", "at"])
                             .select("line", "content").dropDuplicates(["line"]), "candidate-contents")
+    sketches = materialized(_sketches(contents, shingle_chars), "line-sketches")
     pairs = several.where("line != leader").select("leader", "line").distinct()
-    links = _links(materialized(pairs, "line-pairs"), contents, shingle_chars, similarity).select("leader", "line")
+    links = _links(pairs, contents, sketches, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
-    more = materialized(_links(_pairs_left(several.select("line", "band"), joined), contents, shingle_chars, similarity)
+    more = materialized(_links(_pairs_left(several.select("line", "band"), joined), contents, sketches, shingle_chars, similarity)
                         .select("component", "leader_component").distinct(), "further-links")
     merged = materialized(connected_components(more, "component", "leader_component")
                           .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")
