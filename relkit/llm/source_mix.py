@@ -64,7 +64,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, i
     """Repeat and leave out documents so that sources reach their target shares.
 
     See :func:`repetition_rates` for the targets; the expected total size stays as it is.
-    Returns the documents' columns and ``repetition`` (1, 2, ...), in an order that mixes all
+    Returns the documents' columns and ``repetition`` (1, 2, ...; it takes the place of a column of that name), in an order that mixes all
     rows: partitions and the order within them follow a hash of document and repetition.
 
     Null and empty texts, null ids and null sources are treated like others. Rows that are
@@ -82,7 +82,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, i
                 .withColumn("__count", _repetitions(F.col("__key"), seed)).where("__count > 0")
                 .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("__count"))))
                 .withColumn("__order", order))
-    return (repeated.select(*documents.columns, "repetition", "__order")
+    columns = [name for name in documents.columns if name.lower() != "repetition"]
+    return (repeated.select(*columns, "repetition", "__order")
             .repartition("__order").sortWithinPartitions("__order").drop("__order"))
 
 
