@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from relkit.operators.components import connected_components
@@ -32,13 +33,24 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _folded(column: pa.Array, width: int) -> np.ndarray:
+    """Unit vectors brought to ``width`` parts: shorter ones get zeros, longer ones are folded and added up."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    folded = np.zeros((len(column), width))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        vectors = np.pad(_unit(_matrix(column.take(pa.array(rows)))), ((0, 0), (0, -length % width)))
+        folded[rows] = vectors.reshape(len(rows), -1, width).sum(1)
+    return folded
+
+
 def _describe(pivots: np.ndarray, nearest: int):
     """One row per vector and near pivot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            closeness = _unit(_matrix(batch.column("vector"))) @ pivots.T
+            closeness = _folded(batch.column("vector"), pivots.shape[1]) @ pivots.T
             order = np.argsort(-closeness, axis=1, kind="stable")[:, :nearest].astype(np.int32)
             take = pa.array(np.repeat(np.arange(batch.num_rows), order.shape[1]))
             seen = pa.FixedSizeListArray.from_arrays(pa.array(order.ravel()), order.shape[1])
@@ -129,27 +141,28 @@ def linked_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: st
     included) and ``kept`` (the id is the component's smallest). Equal vectors are compared
     once and counted by their number.
 
-    A null or zero vector, one with a null or non-finite part, one of another length than
-    most rows of its label and a row with a null label or id link with nothing. Rows that
+    Vectors link only with others of their length. A null or zero vector, one with a null or
+    non-finite part and a row with a null label or id link with nothing. Rows that
     share an id count as separate vectors of one node. No rows give no rows; other columns
     are left out.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                              F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0)).alias("vector"))
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & _usable(F.col("vector")))
-    widths = usable.groupBy(F.size("vector").alias("width")).count()
-    width = widths.orderBy(F.desc("count"), "width").limit(1).collect()
-    usable = usable.where(F.size("vector") == (width[0].width if width else 0))
     distinct = materialized(usable.groupBy("label", "vector").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
+    # Pivots have the most common length; other vectors are folded to it to find theirs.
+    widths = distinct.groupBy(F.size("vector").alias("width")).count()
+    width = widths.orderBy(F.desc("count"), "width").limit(1).collect()
+    common = distinct.where(F.size("vector") == (width[0].width if width else 0))
     kinds = distinct.schema
     lists = distinct.mapInArrow(
-        _describe(choose_pivots(distinct, most_pivots, threshold), nearest),
+        _describe(choose_pivots(common, most_pivots, threshold), nearest),
         f"pivot int, label {kinds['label'].dataType.simpleString()}, first_id long, copies long, "
-        "vector array<double>, seen array<int>")
+        "vector array<double>, seen array<int>").withColumn("width", F.size("vector"))
     found = materialized(
-        in_blocks(materialized(lists, "pivot-lists"), ["label", "pivot"], "first_id", BLOCK_VECTORS)
-        .groupBy("label", "pivot", "low", "high")
+        in_blocks(materialized(lists, "pivot-lists"), ["label", "width", "pivot"], "first_id", BLOCK_VECTORS)
+        .groupBy("label", "width", "pivot", "low", "high")
         .applyInArrow(_verify(threshold), "first_id long, links long, joined long"), "vector-links")
     components = connected_components(found, "first_id", "joined")
     linked = (distinct.join(found.groupBy("first_id").agg(F.sum("links").alias("links")), "first_id", "left")

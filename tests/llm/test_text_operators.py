@@ -87,6 +87,18 @@ def test_vector_links_match_every_pair(spark):
     assert linked_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_link_with_others_of_their_length(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k, draw.normal(size=16).tolist(), 1) for k in range(40)]
+    for first, length in ((100, 5), (200, 40)):
+        vector = draw.normal(size=length)
+        rows += [(first + k, (vector * (1 + 0.01 * draw.normal(size=length))).tolist(), 1) for k in range(3)]
+    rows.append((300, rows[0][1] + [0.0] * 4, 1))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    linked = {r.vec_id: r.component_id for r in linked_vectors(table).where("n_links > 0").collect()}
+    assert linked == {first + k: first for first in (100, 200) for k in range(3)}
+
+
 def test_a_large_group_of_near_copies_is_linked_whole(spark):
     draw = np.random.default_rng(5)
     group = draw.normal(size=32) + draw.normal(size=(900, 32)) * 0.12
@@ -215,6 +227,8 @@ def test_sources_reach_their_shares(spark):
     assert math.isclose(1 - len(repeated) / 1000, math.exp(-4.5), abs_tol=0.02)  # none drawn
     assert rows_of(mixed) == rows_of(mix_sources(documents.repartition(3), {"hot": 1.0, "cold": 3.0}))
     assert mix_sources(documents.limit(0)).count() == 0
+    again = mix_sources(mixed)  # has the column already
+    assert again.columns == mixed.columns and again.where("repetition < 1").count() == 0
 
 
 # --- quality ---
