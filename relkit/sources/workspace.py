@@ -111,6 +111,8 @@ class PassingTable:
     def __exit__(self, *error) -> None:
         fs, folder = _fs_path(self._spark, self._path)
         fs.delete(folder, True)
+        # Spark removes a finished query's shuffle files once its plan is garbage collected.
+        self._spark.sparkContext._jvm.System.gc()
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
