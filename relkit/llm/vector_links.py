@@ -1,9 +1,13 @@
 """Near-copies among embeddings, found by an index of pivot permutations.
 
 A sample of the vectors serves as reference points (pivots), no two of them close together.
-Every vector is described by its nearest pivots. Vectors that point the same way see the same
-pivots first, so each pivot's inverted list names the vectors to compare: those that share a
-pivot are verified by their exact cosine.
+Every vector is described by its nearest pivots, nearest first. Vectors that point the same way see
+the same pivots first. So each pivot has an inverted list of vectors, and pairs that share at least a
+third of their pivots are verified by their exact cosine.
+
+Pivots are numbered from the least to the most popular one. Two vectors that share t of their n pivots
+have one of the lowest n - t + 1 in common, so a vector is listed under these only, and the lists of
+popular pivots stay short.
 """
 
 from __future__ import annotations
@@ -44,18 +48,24 @@ def _folded(column: pa.Array, width: int) -> np.ndarray:
     return folded
 
 
+def _least_shared(seen: int) -> int:
+    """How many of their ``seen`` nearest pivots two vectors must share to be compared."""
+    return max(1, seen // 3)
+
+
 def _describe(pivots: np.ndarray, nearest: int):
-    """One row per vector and near pivot."""
+    """One row per vector and pivot that it is listed under."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             closeness = _folded(batch.column("vector"), pivots.shape[1]) @ pivots.T
             order = np.argsort(-closeness, axis=1, kind="stable")[:, :nearest].astype(np.int32)
-            take = pa.array(np.repeat(np.arange(batch.num_rows), order.shape[1]))
+            lists = np.sort(order, axis=1)[:, :order.shape[1] - _least_shared(order.shape[1]) + 1]
+            take = pa.array(np.repeat(np.arange(batch.num_rows), lists.shape[1]))
             seen = pa.FixedSizeListArray.from_arrays(pa.array(order.ravel()), order.shape[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(order.ravel()), *(batch.column(k).take(take) for k in ("label", "first_id", "copies", "vector")),
+                [pa.array(lists.ravel()), *(batch.column(k).take(take) for k in ("label", "first_id", "copies", "vector")),
                  seen.cast(pa.list_(pa.int32())).take(take)],
                 ["pivot", "label", "first_id", "copies", "vector", "seen"])
     return run
@@ -75,17 +85,16 @@ def _verify(threshold: float):
         vectors = _unit(_matrix(group.column("vector").combine_chunks()))
         seen = _matrix(group.column("seen").combine_chunks()).astype(np.int64)
         pivot = group.column("pivot")[0].as_py()
-        linked = vectors @ vectors.T >= threshold
+        # A matrix of who sees which pivot gives all counts at once.
+        pivots, column = np.unique(seen, return_inverse=True)
+        sees = np.zeros((len(ids), len(pivots)), np.float32)
+        sees[np.arange(len(ids))[:, None], column.reshape(seen.shape)] = 1
+        lower = sees[:, pivots < pivot]
+        linked = (sees @ sees.T >= _least_shared(seen.shape[1])) & (lower @ lower.T == 0)
+        linked &= vectors @ vectors.T >= threshold
         np.fill_diagonal(linked, False)
         if low[0] != high[0]:  # pairs within a block are met in the block's own part
             linked &= block[:, None] != block[None, :]
-        a, b = np.nonzero(linked)
-        for start in range(0, len(a), 1 << 16):
-            part = slice(start, start + (1 << 16))
-            common = seen[a[part]][:, :, None] == seen[b[part]][:, None, :]
-            lowest = np.where(common.any(2), seen[a[part]], np.iinfo(np.int64).max).min(1)
-            drop = lowest != pivot
-            linked[a[part][drop], b[part][drop]] = False
         label, links = np.arange(len(ids)), linked @ copies
         a, b = np.nonzero(linked)
         while len(a):  # the lowest row that links lead to
@@ -117,26 +126,30 @@ def spread_out(candidates: np.ndarray, most: int, closest: float) -> np.ndarray:
     return chosen[:count]
 
 
-def choose_pivots(vectors: DataFrame, most: int, threshold: float) -> np.ndarray:
+def choose_pivots(vectors: DataFrame, most: int, threshold: float, nearest: int) -> np.ndarray:
     """About as many pivots as the square root of the vectors, ``most`` at most.
 
     Pivots are more than twice the linking angle apart. Otherwise a large group of
-    near-copies would supply many pivots, and each member would see other ones first.
+    near-copies would supply many pivots, and each member would see other ones first. They come in
+    order of how many vectors of the sample have them among their ``nearest``, fewest first.
     """
     count = min(most, max(16, int(vectors.count() ** 0.5)))
     sample = vectors.orderBy(F.xxhash64("first_id"), "first_id").limit(4 * count).select("vector").toArrow()
     if not sample.num_rows:
         return np.zeros((0, 1))
-    return spread_out(_unit(_matrix(sample.column("vector").combine_chunks())), count, max(0.5, 2 * threshold**2 - 1))
+    candidates = _unit(_matrix(sample.column("vector").combine_chunks()))
+    pivots = spread_out(candidates, count, max(0.5, 2 * threshold**2 - 1))
+    seen = np.argsort(-(candidates[:count] @ pivots.T), axis=1)[:, :nearest]
+    return pivots[np.argsort(np.bincount(seen.ravel(), minlength=len(pivots)), kind="stable")]
 
 
 def linked_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                   label_col: str = "label", threshold: float = 0.93, nearest: int = 8,
+                   label_col: str = "label", threshold: float = 0.93, nearest: int = 12,
                    most_pivots: int = 4096) -> DataFrame:
     """Link vectors of one label whose cosine is ``threshold`` or more.
 
-    Every vector is indexed under its ``nearest`` pivots, and pairs that share one of them
-    are verified. Returns a row per vector: the id, ``n_links`` (other
+    Every vector is described by its ``nearest`` pivots, and pairs that share at least a third of
+    them are verified. Returns a row per vector: the id, ``n_links`` (other
     vectors linked directly), ``component_id`` (smallest id that links lead to, its own
     included) and ``kept`` (the id is the component's smallest). Equal vectors are compared
     once and counted by their number.
@@ -157,7 +170,7 @@ def linked_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: st
     common = distinct.where(F.size("vector") == (width[0].width if width else 0))
     kinds = distinct.schema
     lists = distinct.mapInArrow(
-        _describe(choose_pivots(common, most_pivots, threshold), nearest),
+        _describe(choose_pivots(common, most_pivots, threshold, nearest), nearest),
         f"pivot int, label {kinds['label'].dataType.simpleString()}, first_id long, copies long, "
         "vector array<double>, seen array<int>").withColumn("width", F.size("vector"))
     found = materialized(

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import zstandard
 
-from relkit.llm import line_dedup, scale
+from relkit.llm import line_dedup, scale, vector_links
 from relkit.llm.additive_model import fit
 from relkit.llm.benchmark_leaks import leaked_items, without_leaks
 from relkit.llm.chat import canonical_turns, format_chats, formatted_text, learnt_text, read_turns
@@ -110,6 +110,22 @@ def test_a_large_group_of_near_copies_is_linked_whole(spark):
     assert want[:900].min() > 500 and [got[k] for k in range(len(vectors))] == want.tolist()
 
 
+def test_links_are_found_with_a_thousand_pivots(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    lone = draw.normal(size=(4000, 64))
+    group = draw.normal(size=64) + draw.normal(size=(3000, 64)) * 0.15
+    vectors = np.concatenate([lone, lone[:2000] + draw.normal(size=(2000, 64)) * 0.3, group])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    # As many pivots as a table of a million vectors has.
+    monkeypatch.setattr(vector_links, "choose_pivots", lambda *_: vector_links.spread_out(unit[draw.permutation(len(unit))], 1000, 0.73))
+    found = {r.vec_id: r.n_links for r in linked_vectors(table).collect()}
+    got = np.array([found[k] for k in range(len(vectors))])
+    assert (got <= want).all() and want[:6000].sum() > 3000
+    assert got[:6000].sum() >= 0.98 * want[:6000].sum() and got[6000:].sum() >= 0.98 * want[6000:].sum()
+
+
 # --- chats: all texts here are made up for the test ---
 
 
