@@ -20,17 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from relkit.operators.components import connected_components
-from relkit.llm.scale import in_blocks, small_enough
+from relkit.llm.scale import small_enough
 from relkit.llm.shingles import distinct_shingles, in_pieces, mix
 from relkit.sources.workspace import materialized
 
 #: Slots of the table of shingle frequencies. It only orders shingles, rare ones first;
 #: results don't depend on it, and its size doesn't grow with the corpus.
 FREQUENCY_SLOTS = 1 << 16
-#: More sets than this with one leader are compared block by block, in separate tasks.
+#: More sets than this with one leader are dealt into blocks, which separate tasks compare.
 BLOCK_SETS = 1024
 _COLUMNS_AT_ONCE = 4096
 _CARRY_ROWS = 1 << 20
@@ -93,27 +94,47 @@ def _partners_need(token: np.ndarray, size: np.ndarray, position: np.ndarray,
                    percent: int) -> np.ndarray:
     """How many indexed shingles an entry's set must share with its easiest partner.
 
-    Entries that can't be the first shingle that two similar sets share have no partner. Each
-    list lies in order of size. An entry at ``position`` leaves its set ``size - position``
-    shingles to share; a partner must be small enough for that. Entries are compared with
-    those one, two, ... places on, for as long as a place on is in reach.
+    Entries that can't be the first shingle that two similar sets share have no partner. An entry
+    at ``position`` leaves its set ``size - position`` shingles to share; a partner must be small
+    enough for that. Of all sets of one size, the entry at the lowest position can have the
+    largest partners, so it stands for its size: entries are compared with the sizes on their list,
+    not with each other, however many near-copies the list holds.
 
     Of what two similar sets share, at most as much as lies outside the larger set's
     indexed part can be missing from the index.
     """
+    if not len(token):
+        return np.zeros(0, np.int64)
+    rows = np.lexsort((position, size, token))
+    token, size, position = token[rows], size[rows], position[rows]
     largest = (100 + percent) * (size - position) // percent - size  # a partner's size at most
+    start = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (size[1:] != size[:-1])))
+    count = np.diff(np.append(start, len(token)))
+    group = np.repeat(np.arange(len(start)), count)
     need = np.full(len(token), _NO_PARTNER)
-    at, step = np.arange(len(token)), 1
-    while len(at):
-        at = at[at + step < len(token)]
-        at = at[(token[at] == token[at + step]) & (size[at + step] <= largest[at])]
-        good = at[size[at] <= largest[at + step]]
-        shared = -(-percent * (size[good] + size[good + step]) // (100 + percent))
-        least = shared - (size[good + step] * percent + 99) // 100 + 1
-        need[good] = np.minimum(need[good], least)
-        need[good + step] = np.minimum(need[good + step], least)
-        step += 1
-    return need
+
+    def meet(at: np.ndarray, other: np.ndarray) -> None:
+        good = (size[at] <= largest[other]) & (size[other] <= largest[at])
+        at, other = at[good], other[good]
+        shared = -(-percent * (size[at] + size[other]) // (100 + percent))
+        need[at] = np.minimum(need[at], shared - (np.maximum(size[at], size[other]) * percent + 99) // 100 + 1)
+
+    at = np.flatnonzero(count[group] > 1)
+    meet(at, start[group[at]] + (at == start[group[at]]))  # the first of a size meets the second
+    for step in (1, -1):
+        at, other = np.arange(len(token)), group + step
+        while len(at):
+            here = (other >= 0) & (other < len(start))
+            at, other = at[here], other[here]
+            near = start[other]
+            small, large = np.minimum(size[at], size[near]), np.maximum(size[at], size[near])
+            here = (token[at] == token[near]) & (percent * large <= 100 * small)
+            at, other = at[here], other[here]
+            meet(at, start[other])
+            other = other + step
+    out = np.empty_like(need)
+    out[rows] = need
+    return out
 
 
 def _leaders(percent: int):
@@ -250,15 +271,64 @@ def _spanning(count: int, links: list[tuple[int, int]]) -> list[tuple[int, int]]
 
 
 def _compare(percent: int):
+    """Link the similar sets of one part, and name those that no links tie to its ``head``."""
+    schema = pa.schema({"leader": pa.int64(), "a": pa.int64(), "b": pa.int64(), "apart": pa.int64()})
+
     def run(group: pa.Table) -> pa.Table:
-        ids = group.column("id").to_numpy()
+        head = pc.equal(group.column("set_id"), group.column("head")).to_numpy()
+        group = group.take(np.argsort(~head, kind="stable"))
+        ids, members = group.column("id").to_numpy(), group.column("set_id").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
         links = _spanning(len(ids), _similar_sets(sets, percent)) if len(ids) > 1 else []
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]}, schema=pa.schema({"a": pa.int64(), "b": pa.int64()}))
+        tied = np.arange(len(ids)) == 0
+        while (more := tied[a] != tied[b]).any():
+            tied[a[more]] = tied[b[more]] = True
+        apart = members[~tied]
+        part = lambda count, **columns: pa.table(
+            [columns.get(name, pa.nulls(count, pa.int64())) for name in schema.names], schema=schema)
+        leader = group.column("leader").combine_chunks()
+        return pa.concat_tables([part(len(a), leader=leader.take(a), a=ids[a], b=ids[b]),
+                                 part(len(apart), leader=leader[:len(apart)], apart=apart)])
     return run
 
 
+def _links(tied: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links (``a`` and ``b``) that join the same sets as all links among those of one leader.
+
+    The sets of a crowded leader are dealt into blocks, each with a copy of one ``head``. Sets tied to
+    the head are in one component, wherever they are. Only the others are then compared with all
+    sets of the leader, so a large group of near-copies costs little more than one pass.
+    """
+    own = F.max(F.when(F.col("set_id") == F.col("leader"), F.col("set_id")))
+    crowded = materialized(
+        tied.groupBy("leader").agg(F.coalesce(own, F.min("set_id")).alias("head"), F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+        .where("blocks > 1"), "crowded-leaders")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+
+    def compared(parts: DataFrame, label: str) -> DataFrame:
+        return materialized(parts.join(tokens, "set_id").groupBy("leader", "block", "part")
+                            .applyInArrow(_compare(percent), "leader long, a long, b long, apart long"), label)
+
+    everywhere = F.when(F.col("set_id") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    dealt = (tied.join(small_enough(crowded), "leader", "left")
+             .withColumns({"head": F.coalesce("head", "leader"), "blocks": F.coalesce("blocks", F.lit(1))})
+             .select("leader", "head", "set_id", F.explode(everywhere).alias("block"), F.lit(0).alias("part")))
+    first = compared(dealt, "set-links")
+    links = first.where("a IS NOT NULL").select("a", "b")
+    if crowded.isEmpty():
+        return links
+    rest = materialized(first.where("apart IS NOT NULL").select("leader", F.col("apart").alias("set_id"))
+                        .join(small_enough(crowded), "leader"), "sets-apart")
+    parts = materialized(rest.groupBy("leader", "head", "blocks").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts")), "parts-apart")
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    whole = tied.join(small_enough(parts), "leader").select("leader", "head", "set_id", block.alias("block"), every("parts").alias("part"))
+    others = (rest.select("leader", "set_id").join(small_enough(parts), "leader")
+              .select("leader", "head", "set_id", every("blocks").alias("block"), part.alias("part")))
+    return links.unionByName(compared(whole.unionByName(others).distinct(), "further-set-links").where("a IS NOT NULL").select("a", "b"))
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -297,10 +367,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                           .select("set_id", F.col("first_id").alias("id")), "wanted-sets")
     tokens = (texts.join(small_enough(wanted), "id")
               .mapInArrow(_tokens(width), "set_id long, id long, shingles binary"))
-    keyed = in_blocks(tied, ["leader"], "set_id", BLOCK_SETS).drop("block")
-    links = (keyed.join(tokens, "set_id").groupBy("leader", "low", "high")
-             .applyInArrow(_compare(percent), "a long, b long"))
-    components = connected_components(links)
+    components = connected_components(_links(tied, tokens, percent))
     labelled = materialized(
         first.join(components, F.col("first_id") == F.col("id"), "left")
         .select("set_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")),

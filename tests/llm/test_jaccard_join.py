@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from relkit.llm import jaccard_join
@@ -68,6 +69,19 @@ def test_crowded_groups_are_split(spark, near_copies, monkeypatch):
     assert found(spark, near_copies) == every_pair(near_copies)
 
 
+def test_easiest_partners_equal_a_comparison_of_every_pair():
+    draw = np.random.default_rng(8)
+    token, size = np.sort(draw.integers(0, 12, 400)), draw.integers(1, 60, 400)
+    position = draw.integers(0, size - (size * 80 + 99) // 100 + 1)
+    want = []
+    for k in range(len(token)):
+        needs = [-(-80 * (size[k] + size[o]) // 180) - (max(size[k], size[o]) * 80 + 99) // 100 + 1
+                 for o in np.flatnonzero(token == token[k]) if o != k
+                 and all(180 * (size[x] - position[x]) // 80 - size[x] >= size[y] for x, y in ((k, o), (o, k)))]
+        want.append(min(needs, default=jaccard_join._NO_PARTNER))
+    assert jaccard_join._partners_need(token, size, position, 80).tolist() == want
+
+
 def test_odd_rows(spark):
     rows = spark.createDataFrame(
         [(None, "a b c", 1), (7, "a b c", 2), (7, "a b c", 3), (5, "A b\tc", 4), (9, None, 5)],
