@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relkit.operators.keys import plain_shuffle_key
 from relkit.sources.tables import LOAD_ORDER, TABLES, references_of
 
 
@@ -51,20 +52,22 @@ def cascade_removed(
         if name in requested:
             keys = (
                 requested[name]
-                .select(*tags, F.col("id").alias(spec.key))
-                .where(F.col(spec.key).isNotNull())
+                .where(F.col("id").isNotNull())
+                .select(*tags, "id")
                 .distinct()
+                .select(*tags, plain_shuffle_key("id").alias("__gone"))
             )
-            parts.append(df.join(keys, spec.key, how))
+            parts.append(df.join(keys, plain_shuffle_key(spec.key) == F.col("__gone"), how))
         for ref in references_of(name):
             parent = TABLES[ref.parent]
             keys = (
                 removed[ref.parent]
-                .select(*tags, F.col(parent.key).alias(ref.column))
-                .where(F.col(ref.column).isNotNull())
+                .where(F.col(parent.key).isNotNull())
+                .select(*tags, parent.key)
                 .distinct()
+                .select(*tags, plain_shuffle_key(parent.key).alias("__gone"))
             )
-            parts.append(df.join(keys, ref.column, how))
+            parts.append(df.join(keys, plain_shuffle_key(ref.column) == F.col("__gone"), how))
         cols = [*tags, *df.columns]
         if parts:
             union = reduce(lambda a, b: a.unionByName(b), [p.select(*cols) for p in parts])

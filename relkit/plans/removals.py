@@ -94,19 +94,23 @@ def apply_removals(tables: dict[str, DataFrame], requests: DataFrame,
 def removal_impact(tables: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
     """For each request on its own: rows removed per table, dependents included.
 
-    All requests travel through one cascade, each key carrying its request_id, so a
-    row reached by two requests counts for both and a row reached twice by one request
-    counts once.
+    All targets travel through one cascade, each carrying the smallest request_id that names
+    it, so a row reached from two targets counts for both and a row reached twice from one
+    counts once. Requests for the same target share its counts.
     """
     reqs = distinct_requests(requests).select("request_id", "target_table", "target_id")
-    removed = cascade_removed(tables, requested_keys(reqs, tags=["request_id"]),
+    target = ["target_table", "target_id"]
+    first = reqs.groupBy(*target).agg(F.min("request_id").alias("request_id"))
+    removed = cascade_removed(tables, requested_keys(first, tags=["request_id"]),
                               tags=["request_id"])
     parts = [
         df.groupBy("request_id").agg(F.count(F.lit(1)).alias("removed_rows"))
-        .select("request_id", F.lit(n).alias("table_name"), "removed_rows")
+        .select(F.col("request_id").alias("first_id"), F.lit(n).alias("table_name"), "removed_rows")
         for n, df in removed.items()
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    same = reqs.join(first.withColumnRenamed("request_id", "first_id"), target).select("request_id", "first_id")
+    return (reduce(lambda a, b: a.unionByName(b), parts).join(same, "first_id")
+            .select("request_id", "table_name", "removed_rows"))
 
 
 def removal_request_check(tables: dict[str, DataFrame], requests: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from relkit.operators.cascade import cascade_removed
 from relkit.operators.keys import differing_rows, flag_missing_parent, orphan_rows
 from relkit.operators.validation import classify_rows
+from relkit.sources.tables import LOAD_ORDER, SCHEMAS
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,3 +51,14 @@ def test_duplicate_key_joins_split_a_hot_key(rows):
     classified = classify_rows(rows, "key", "seq", None, row_rules=[("never", F.lit(False))])
     assert splits(classified) == 1
     assert classified.where("accepted").count() == 20_000
+
+
+def test_cascades_split_a_hot_parent(spark, rows):
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in LOAD_ORDER}
+    tables["postings"] = spark.range(0, 30_000).select(F.col("id").alias("posting_id"), F.col("id").alias("seq"))
+    tables["postings"] = tables["postings"].withColumn("company_id", F.lit(None).cast("long"))
+    tables["applications"] = rows.select(F.col("seq").alias("application_id"), F.col("key").alias("posting_id"),
+                                         F.lit(None).cast("long").alias("graduate_id"))
+    removed = cascade_removed(tables, {"postings": spark.range(0, 30_000)}, unique_keys=True)
+    assert splits(removed["applications"]) >= 1
+    assert removed["applications"].count() == 35_000
