@@ -1,33 +1,39 @@
 """Keep one of each group of similar lines across all documents, by MinHash.
 
 Equal lines count as one from the start, however often they occur. A line's signature comes from
-the hashes of its character shingles, in order on a ring: from each of ``_BANDS`` fixed points, the
-next ``_ROWS`` hashes make a band. Two lines of similarity s share a band with a chance of about
-1 - (1 - s ** ``_ROWS``) ** ``_BANDS``, 99.9% at 0.8. Short lines and those with few blanks use all their
+the hashes of its character shingles, in order on a ring: from each of some fixed points, the next few
+hashes make a band. Two lines of similarity s share one of b bands of r hashes with a chance of about
+1 - (1 - s ** r) ** b, at least 99.9% for similar lines. Unlike lines share a band by accident, so
+more lines take longer bands; else such accidents would grow with the square of their number. Short lines and those with few blanks use all their
 shingles. For long lines of words, those that start a word are a fair sample and a sixth of the
 work. Lines near the border have the bands of both kinds, so similar lines always have one in common.
 
-Lines that share a band are candidates. Pairs whose bitmaps differ too much are ruled out, the others
-verified by the exact Jaccard similarity of their character shingles. Each line is compared with the
-first of its band, and links are joined to components by a distributed union-find. Then all lines of a band that aren't in one component yet are compared with each other, so no two
-candidates are left apart. The first line of each component stays.
+Lines that share a band are candidates, grouped under the first line of the band. Pairs whose bitmaps
+differ too much are ruled out, the others verified by the exact Jaccard similarity of their character
+shingles. Each line is compared with the first of its group, and links are joined to components by a
+distributed union-find. Then all lines of a group that aren't in one component yet are compared with
+each other, so no two candidates are left apart. The first line of each component stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from relkit.operators.components import connected_components
 from relkit.llm.scale import BROADCAST_ROWS, in_blocks, row_key, small_enough
-from relkit.sources.workspace import PassingTable, materialized
+from relkit.sources.workspace import free_shuffle_files, materialized
 
 _BANDS = 20
 _ROWS = 5
+#: Bands of ``_ROWS`` hashes tell so many lines apart; each further hash is enough for six times as many.
+_LINES = 1_000_000
 #: From so many words on, the shingles that start a word are enough.
 _WORDS = 40
 #: Bitmaps of 1,024 bits tell most lines of up to some 1,500 characters apart.
 _WORDS_OF_BITS = 16
-#: More lines than this in one band are compared block by block, in separate tasks.
+#: More lines than this in one group are compared block by block, in separate tasks.
 BLOCK_LINES = 1024
 
 
@@ -54,20 +60,26 @@ def _hashes(content: Column, shingle_chars: int) -> Column:
                        lambda kind: F.transform(kind, lambda x: F.xxhash64(x).bitwiseOR(F.lit(1))))
 
 
-def _banded(lines: DataFrame, shingle_chars: int) -> DataFrame:
+def band_shape(lines: int, similarity: float) -> tuple[int, int]:
+    """How many bands a signature has, and of how many hashes each, for so many distinct lines."""
+    rows = _ROWS + max(0, math.ceil(math.log(max(lines, 1) / _LINES, 6)))
+    return max(_BANDS, math.ceil(math.log(0.001) / math.log(1 - min(similarity, 0.99) ** rows))), rows
+
+
+def _banded(lines: DataFrame, shingle_chars: int, bands: int, rows: int) -> DataFrame:
     """A row for every band of every line: ``line`` and ``band``.
 
     Rings and points are rows, not nested functions, so that Spark compiles the search in them.
     """
     # Points are even, so none is taken for a hash.
-    points = F.array(*(F.lit(k * (2**64 // _BANDS) // 2 * 2 - 2**63) for k in range(_BANDS)))
+    points = F.array(*(F.lit(k * (2**64 // bands) // 2 * 2 - 2**63) for k in range(bands)))
     rings = (lines.select("line", F.explode(_hashes(F.col("content"), shingle_chars)).alias("hashes"))
              .select("line", F.sort_array(F.array_distinct(F.concat("hashes", points))).alias("ring"))
-             .select("line", F.concat("ring", F.slice("ring", 1, 2 * _ROWS)).alias("ring")))
+             .select("line", F.concat("ring", F.slice("ring", 1, 2 * rows)).alias("ring")))
     # The next hashes after the point; for short lines, points among them tell nothing.
-    near = F.slice("ring", F.array_position("ring", F.col("point")).cast("int"), 2 * _ROWS)
+    near = F.slice("ring", F.array_position("ring", F.col("point")).cast("int"), 2 * rows)
     return (rings.select("line", "ring", F.explode(points).alias("point"))
-            .select("line", F.xxhash64(F.slice(F.array_except(near, points), 1, _ROWS)).alias("band")))
+            .select("line", F.xxhash64(F.slice(F.array_except(near, points), 1, rows)).alias("band")))
 
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
@@ -90,39 +102,53 @@ def _sketches(contents: DataFrame, shingle_chars: int) -> DataFrame:
                                                        for k in range(_WORDS_OF_BITS))).alias("bits")))
 
 
-def _possible(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` without those whose bitmaps prove them to be too different.
+def _candidates(banded: DataFrame) -> DataFrame:
+    """Lines that share a band: the first ``line`` of a band as ``leader`` of each other one."""
+    first = F.first("line").over(Window.partitionBy("band").orderBy("line"))
+    found = materialized(banded.select("line", first.alias("leader")).where("line != leader").distinct(), "banded-lines")
+    free_shuffle_files(banded.sparkSession)
+    return found
+
+
+def _may_be_alike(similarity: float) -> Column:
+    """Whether the bitmaps of two lines leave it open that they are similar.
 
     Sets of n and m shingles with a Jaccard similarity of s or more differ in at most
     (1 - s) / (1 + s) * (n + m) shingles, and their bitmaps in no more bits than that.
     """
-    other = sketches.select(F.col("line").alias("leader"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
     apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(_WORDS_OF_BITS))
     most = (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("other_size")) + 1e-6
-    return (pairs.join(sketches, "line").join(other, "leader")
-            .where(F.greatest(apart, F.abs(F.col("size") - F.col("other_size"))) <= most).select(pairs.columns))
+    return (F.abs(F.col("size") - F.col("other_size")) <= most) & (apart <= most)
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` without those whose bitmaps prove them to be too different."""
+    other = sketches.select(F.col("line").alias("leader"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    return pairs.join(sketches, "line").join(other, "leader").where(_may_be_alike(similarity)).select(pairs.columns)
 
 
-def _links(pairs: DataFrame, contents: DataFrame, sketches: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (``line`` and ``leader``) whose texts are similar."""
-    return (materialized(_possible(pairs, sketches, similarity), "possible-pairs").join(contents, "line")
+def _links(possible: DataFrame, contents: DataFrame, shingle_chars: int, similarity: float) -> DataFrame:
+    """The pairs (``line`` and ``leader``) whose texts are similar."""
+    return (materialized(possible, "possible-pairs").join(contents, "line")
             .join(contents.select(F.col("line").alias("leader"), F.col("content").alias("other")), "leader")
             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity)))
 
 
-def _pairs_left(banded: DataFrame, components: DataFrame) -> DataFrame:
-    """Every two lines of a band that are in different components, with these components."""
-    placed = (banded.join(small_enough(components), "line", "left")
-              .withColumn("component", F.coalesce("component", "line")))
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least != most").select("band"))
-    parts = materialized(in_blocks(materialized(placed.join(small_enough(materialized(mixed, "mixed-bands")), "band"),
-                                                "mixed-lines"), ["band"], "line", BLOCK_LINES), "line-blocks")
-    other = parts.select("band", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
-                         F.col("component").alias("leader_component"))
+def _pairs_left(candidates: DataFrame, components: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Every two lines of a group that are in different components and may be similar, with these components."""
+    grouped = candidates.select("leader", "line").unionByName(candidates.select("leader", F.col("leader").alias("line")).distinct())
+    placed = (grouped.join(small_enough(components), "line", "left")
+              .select(F.col("leader").alias("group"), "line", F.coalesce("component", "line").alias("component")))
+    # A leader was compared with all its group, so at least two others must be apart.
+    mixed = (placed.where("line != group").groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least != most").select("group"))
+    parts = materialized(in_blocks(materialized(placed.where("line != group").join(small_enough(materialized(mixed, "mixed-groups")), "group"),
+                                                "mixed-lines"), ["group"], "line", BLOCK_LINES).join(sketches, "line"), "line-blocks")
+    other = parts.select("group", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
+                         F.col("component").alias("leader_component"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
     # Lines of one block meet in the block's own part, others where their blocks meet.
-    return (parts.join(other, ["band", "low", "high"])
-            .where("component < leader_component AND (low = high OR block != leader_block)")
+    return (parts.join(other, ["group", "low", "high"])
+            .where(F.expr("component < leader_component AND (low = high OR block != leader_block)") & _may_be_alike(similarity))
             .select("line", "leader", "component", "leader_component").distinct())
 
 
@@ -148,22 +174,17 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     places = materialized(lines.select("id", "document_key", "at", "line"), "line-places")
     distinct = materialized(places.groupBy("line").agg(F.min(F.struct("id", "document_key", "at")).alias("first"),
                                                        F.count("*").alias("copies")), "distinct-lines")
-    signed = _banded(_mostly_once(lines, distinct).where(F.length("content") >= shingle_chars), shingle_chars)
-    with PassingTable(signed, "line-bands") as banded:
-        leaders = materialized(
-            banded.groupBy("band").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
-            .where("leader != last").drop("last"), "band-leaders")
-        several = materialized(banded.join(small_enough(leaders), "band").distinct(), "banded-lines")
-    wanted = materialized(several.select("line").distinct(), "candidate-lines")
+    shape = band_shape(distinct.count(), similarity)
+    pairs = _candidates(_banded(_mostly_once(lines, distinct).where(F.length("content") >= shingle_chars), shingle_chars, *shape))
+    wanted = materialized(pairs.select("line").union(pairs.select("leader")).distinct(), "candidate-lines")
     chosen = materialized(distinct.join(small_enough(wanted), "line").select("line", "first.document_key", "first.at"), "candidate-places")
     contents = materialized(lines.join(small_enough(chosen), ["line", "document_key", "at"])
                             .select("line", "content").dropDuplicates(["line"]), "candidate-contents")
     sketches = materialized(_sketches(contents, shingle_chars), "line-sketches")
-    pairs = several.where("line != leader").select("leader", "line").distinct()
-    links = _links(pairs, contents, sketches, shingle_chars, similarity).select("leader", "line")
+    links = _links(_possible(pairs, sketches, similarity), contents, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
-    more = materialized(_links(_pairs_left(several.select("line", "band"), joined), contents, sketches, shingle_chars, similarity)
+    more = materialized(_links(_pairs_left(pairs, joined, sketches, similarity), contents, shingle_chars, similarity)
                         .select("component", "leader_component").distinct(), "further-links")
     merged = materialized(connected_components(more, "component", "leader_component")
                           .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")

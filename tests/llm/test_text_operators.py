@@ -206,6 +206,20 @@ def test_similar_lines_under_a_frequent_phrase_stay_once(spark):
         assert sorted(r.text for r in kept) == sorted(lines[::3])
 
 
+def test_unlike_lines_with_a_common_phrase_make_no_pairs(spark):
+    phrase = " ".join(made_up_words(50, 28))
+    contents = spark.createDataFrame([(k, f"{phrase} {' '.join(made_up_words(100 + k, 20))}") for k in range(40)], "line long, content string")
+    group = spark.createDataFrame([(k, 0) for k in range(1, 40)], "line long, leader long")
+    apart = spark.createDataFrame([], "line long, component long")
+    assert line_dedup._pairs_left(group, apart, line_dedup._sketches(contents, 5), 0.8).count() == 0
+
+
+def test_more_lines_take_longer_bands():
+    shapes = [line_dedup.band_shape(10 ** power, 0.8) for power in range(9)]
+    assert shapes[0] == (20, 5) and [rows for _, rows in shapes] == sorted(rows for _, rows in shapes) and shapes[8][1] == 8
+    assert all(1 - (1 - 0.8 ** rows) ** bands >= 0.999 for bands, rows in shapes)
+
+
 def test_similar_lines_without_blanks_may_differ_at_their_start(spark):
     lines = ["".join(made_up_words(k, 30)) for k in range(20)]
     documents = spark.createDataFrame(list(enumerate(lines + ["#" + line[1:] for line in lines])), "doc_id long, text string")
