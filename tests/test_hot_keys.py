@@ -62,3 +62,11 @@ def test_cascades_split_a_hot_parent(spark, rows):
     removed = cascade_removed(tables, {"postings": spark.range(0, 30_000)}, unique_keys=True)
     assert splits(removed["applications"]) >= 1
     assert removed["applications"].count() == 35_000
+
+
+def test_only_rows_of_shared_keys_are_moved_to_find_the_first(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.col("id").alias("seq"), F.greatest("id", F.lit(2)).alias("key"))
+    classified = classify_rows(rows, "key", "seq", None, row_rules=[("first", F.col("seq") == 0)])
+    assert [r.seq for r in classified.where("rule = 'duplicate_key'").orderBy("seq").collect()] == [2]
+    classified.collect()
+    assert "Exchange hashpartitioning" not in classified._jdf.queryExecution().executedPlan().toString()
