@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from relkit.operators.cascade import cascade_removed
 from relkit.operators.keys import flag_missing_parent
 from relkit.operators.validation import classify_rows
 from relkit.sources.tables import LOAD_ORDER, SCHEMAS
@@ -31,3 +32,20 @@ def test_keys_are_found_whatever_their_sign_and_distance(spark):
     rows = spark.createDataFrame([(n, k) for n, k in enumerate([*keys, None, -2, 1, 65, 2**40 + 1])], "n long, key long")
     flagged = flag_missing_parent(rows, "key", spark.createDataFrame([(k,) for k in [*keys, None]], "k long"), "missing", "n")
     assert [r.n for r in flagged.where("missing").orderBy("n").collect()] == [10, 11, 12, 13]
+
+
+def test_a_cascade_reads_each_table_once(spark):
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in LOAD_ORDER}
+    tables["applications"] = spark.range(0, 1000).select(
+        F.col("id").alias("application_id"), F.lit(None).cast("long").alias("posting_id"), (F.col("id") % 10).alias("graduate_id"))
+    tables["graduates"] = spark.range(10).select(
+        F.col("id").alias("graduate_id"), F.col("id").alias("seq"), *(F.lit(None).cast("long").alias(c) for c in ("company_id", "department_id", "location_id")))
+    plans = {}
+
+    def store(name, rows):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return rows
+
+    removed = cascade_removed(tables, {"graduates": spark.range(2, 3), "applications": spark.range(5)}, materialize=store)
+    assert removed["applications"].count() == 104
+    assert plans["applications"].count("Range (0, 1000") == 1
