@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from relkit.operators.cascade import cascade_removed
 from relkit.operators.keys import flag_missing_parent
 from relkit.operators.validation import classify_rows
+from relkit.plans.loads import append_batch, completed_runs
 from relkit.sources.tables import LOAD_ORDER, SCHEMAS
 
 
@@ -34,6 +35,21 @@ def test_keys_are_found_whatever_their_sign_and_distance(spark):
     assert [r.n for r in flagged.where("missing").orderBy("n").collect()] == [10, 11, 12, 13]
 
 
+def test_a_later_batch_is_not_moved_to_find_what_is_stored(spark, scratch):
+    parents = {n: spark.range(100) for n in ("graduates", "postings")}
+    rows = spark.range(0, 500).select(
+        F.col("id").alias("application_id"), (F.col("id") % 100).alias("graduate_id"), (F.col("id") % 90).alias("posting_id"),
+        F.lit("2022-01-01").alias("applied_on"), F.timestamp_seconds("id").alias("received_at"))
+    changed = rows.where("application_id = 7").withColumn("posting_id", F.lit(1).cast("long"))
+    folder = f"{scratch}/later-batch"
+    append_batch("applications", rows.where("application_id < 300"), parents, folder, "1")
+    run = append_batch("applications", rows.where("application_id >= 290").unionByName(changed), parents, folder, "2")
+    report = spark.read.parquet(f"{run}/report")
+    assert report.count() == 201
+    assert [(r.application_id, r.rule) for r in report.where("NOT accepted").collect()] == [(7, "duplicate_key")]
+    assert len(completed_runs(spark, folder)) == 2
+
+
 def test_a_cascade_reads_each_table_once(spark):
     tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in LOAD_ORDER}
     tables["applications"] = spark.range(0, 1000).select(
