@@ -6,7 +6,7 @@ moves every row of that group into a single task. ``dense_positions`` instead:
 1. range-partitions the rows on (group, order), so each partition holds a contiguous
    slice of the overall order and a hot group is split across many partitions;
 2. numbers rows within each (partition, group) slice with a window keyed by both,
-   which is spread evenly across tasks;
+   which is spread evenly across tasks; without groups, each sorted partition is numbered in place;
 3. stores the numbered slices once in the shared folder: partition ids and sampled
    range bounds are not repeatable between two evaluations of a shuffled input, so
    sizes and positions must both come from the same stored rows;
@@ -51,13 +51,14 @@ def dense_positions(
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
         "__part", F.spark_partition_id()
     )
-    local = materialized(
-        ranged.withColumn(
-            "__local",
-            F.row_number().over(Window.partitionBy("__part", *group).orderBy(*order_cols)),
-        ),
-        "positions",
-    )
+    if group:
+        numbered = ranged.withColumn(
+            "__local", F.row_number().over(Window.partitionBy("__part", *group).orderBy(*order_cols)))
+    else:
+        # Rows are numbered where they are; the lower 33 bits count them within their partition.
+        numbered = ranged.sortWithinPartitions(*order_cols).withColumn(
+            "__local", F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1)
+    local = materialized(numbered, "positions")
     sizes = local.groupBy("__part", *group).agg(F.max("__local").alias("__size"))
     before = (
         Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))

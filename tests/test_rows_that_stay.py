@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from relkit.operators.cascade import cascade_removed
 from relkit.operators.keys import flag_missing_parent
+from relkit.operators.ranking import dense_positions
 from relkit.operators.validation import classify_rows
 from relkit.plans.loads import append_batch, completed_runs
 from relkit.sources.tables import LOAD_ORDER, SCHEMAS
@@ -35,6 +36,11 @@ def test_keys_are_found_whatever_their_sign_and_distance(spark):
     assert [r.n for r in flagged.where("missing").orderBy("n").collect()] == [10, 11, 12, 13]
 
 
+def test_numbering_moves_rows_once(spark):
+    numbered = dense_positions(spark.range(0, 1000, 1, 4).withColumn("at", -F.col("id")), ["at"], start=5)
+    assert all(r.position == 1004 - r.id for r in numbered.collect())
+
+
 def test_a_later_batch_is_not_moved_to_find_what_is_stored(spark, scratch):
     parents = {n: spark.range(100) for n in ("graduates", "postings")}
     rows = spark.range(0, 500).select(
