@@ -19,15 +19,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relkit.operators.keys import flag_known_key, key_bits, plain_shuffle_key
-from relkit.sources.tables import LOAD_ORDER, TABLES, references_of
+from relkit.operators.keys import flag_known_key, key_bits, key_words, plain_shuffle_key
+from relkit.sources.tables import LOAD_ORDER, REFERENCES, TABLES, references_of
+
+_PARENTS = {r.parent for r in REFERENCES}
 
 
 def _reached(rows: DataFrame, looked_up: list[tuple[str, DataFrame]], spreader: str) -> DataFrame:
-    """The rows that hold one of the given keys in the column named with them."""
+    """The rows that hold one of the given keys (as bits) in the column named with them."""
     columns, reached = rows.columns, F.lit(False)
     for number, (column, keys) in enumerate(looked_up):
-        rows = flag_known_key(rows, column, key_bits(keys), f"__gone{number}", spreader)
+        rows = flag_known_key(rows, column, keys, f"__gone{number}", spreader)
         reached = reached | F.col(f"__gone{number}")
     return rows.where(reached).select(columns)
 
@@ -53,15 +55,18 @@ def cascade_removed(
     """
     tags = list(tags)
     removed: dict[str, DataFrame] = {}
+    removed_keys: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         spec = TABLES[name]
         df = tables[name]
         row = spec.key if unique_keys else spec.copy_key
         if not tags:
-            asked = [(spec.key, requested[name].select("id"))] if name in requested else []
-            gone = [(r.column, removed[r.parent].select(TABLES[r.parent].key)) for r in references_of(name)]
+            asked = [(spec.key, key_words(requested[name].select("id")))] if name in requested else []
+            gone = [(r.column, removed_keys[r.parent]) for r in references_of(name)]
             rows = _reached(df, asked + gone, row).dropDuplicates([row])
             removed[name] = materialize(name, rows) if materialize else rows
+            if name in _PARENTS:
+                removed_keys[name] = key_bits(removed[name].select(spec.key))
             continue
         parts = []
         if name in requested:
