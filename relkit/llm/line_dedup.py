@@ -12,7 +12,8 @@ Lines that share a band are candidates, grouped under the first line of the band
 differ too much are ruled out, the others verified by the exact Jaccard similarity of their character
 shingles. Each line is compared with the first of its group, and links are joined to components by a
 distributed union-find. Then all lines of a group that aren't in one component yet are compared with
-each other, so no two candidates are left apart. The first line of each component stays.
+each other, so no two candidates are left apart; in large groups, with a few others first, which joins
+most of them. The first line of each component stays.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ _WORDS = 40
 _WORDS_OF_BITS = 16
 #: More lines than this in one group are compared block by block, in separate tasks.
 BLOCK_LINES = 1024
+#: Lines of a large group are compared with so many others at a time.
+PIVOTS = 8
+#: Longer lines of large groups are told apart by their bitmaps only, until their texts are compared.
+MOST_HASHES = 4096
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
@@ -84,8 +89,8 @@ def _banded(lines: DataFrame, shingle_chars: int, bands: int, rows: int) -> Data
 
 def _alike(content: Column, other: Column, shingle_chars: int, similarity: float) -> Column:
     """Whether the Jaccard similarity of two lines' character shingles is high enough."""
-    # A list of one pair, so that each line's shingles are made once.
-    distinct = lambda text: F.array_distinct(_shingles(text, shingle_chars))
+    # A list of one pair, so that each line's shingles are made once. Hashes are compared much faster than texts.
+    distinct = lambda text: F.array_distinct(F.transform(_shingles(text, shingle_chars), lambda x: F.xxhash64(x)))
     pair = F.array(F.struct(distinct(content).alias("a"), distinct(other).alias("b")))
     counts = F.transform(pair, lambda p: F.struct(F.size(F.array_intersect(p["a"], p["b"])).alias("shared"),
                                                   (F.size(p["a"]) + F.size(p["b"])).alias("both")))
@@ -96,8 +101,8 @@ def _sketches(contents: DataFrame, shingle_chars: int) -> DataFrame:
     """Each line's number of distinct shingles, and a bitmap of their hashes in ``_WORDS_OF_BITS`` numbers."""
     bit = F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 58)))")
     word = F.pmod("hash", F.lit(_WORDS_OF_BITS))
-    return (contents.select("line", F.explode(F.array_distinct(_shingles(F.col("content"), shingle_chars))).alias("shingle"))
-            .select("line", F.xxhash64("shingle").alias("hash")).groupBy("line")
+    hashes = F.transform(_shingles(F.col("content"), shingle_chars), lambda x: F.xxhash64(x))
+    return (contents.select("line", F.explode(F.array_distinct(hashes)).alias("hash")).groupBy("line")
             .agg(F.count("*").alias("size"), F.array(*(F.bit_or(F.when(word == k, bit).otherwise(F.lit(0)))
                                                        for k in range(_WORDS_OF_BITS))).alias("bits")))
 
@@ -134,24 +139,98 @@ def _links(possible: DataFrame, contents: DataFrame, shingle_chars: int, similar
             .where(_alike(F.col("content"), F.col("other"), shingle_chars, similarity)))
 
 
-def _pairs_left(candidates: DataFrame, components: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Every two lines of a group that are in different components and may be similar, with these components."""
+def _mixed_lines(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The lines of every ``group`` that aren't all in one component yet, with their components."""
     grouped = candidates.select("leader", "line").unionByName(candidates.select("leader", F.col("leader").alias("line")).distinct())
     placed = (grouped.join(small_enough(components), "line", "left")
               .select(F.col("leader").alias("group"), "line", F.coalesce("component", "line").alias("component")))
     # A leader was compared with all its group, so at least two others must be apart.
     mixed = (placed.where("line != group").groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least != most").select("group"))
-    parts = materialized(in_blocks(materialized(placed.where("line != group").join(small_enough(materialized(mixed, "mixed-groups")), "group"),
-                                                "mixed-lines"), ["group"], "line", BLOCK_LINES).join(sketches, "line"), "line-blocks")
-    other = parts.select("group", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
-                         F.col("component").alias("leader_component"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
-    # Lines of one block meet in the block's own part, others where their blocks meet.
-    return (parts.join(other, ["group", "low", "high"])
-            .where(F.expr("component < leader_component AND (low = high OR block != leader_block)") & _may_be_alike(similarity))
+    return materialized(placed.where("line != group").join(small_enough(materialized(mixed, "mixed-groups")), "group"), "mixed-lines")
+
+
+def _crowded_lines(mixed: DataFrame) -> DataFrame:
+    """The ``mixed`` lines of groups in which many more pairs than lines are still apart."""
+    pairs = (F.sum("lines") * F.sum("lines") - F.sum(F.col("lines") * F.col("lines"))) / 2
+    crowded = (mixed.groupBy("group", "component").agg(F.count("*").alias("lines"))
+               .groupBy("group").agg(pairs.alias("pairs"), F.sum("lines").alias("lines")).where(F.col("pairs") > PIVOTS * F.col("lines")))
+    return materialized(mixed.join(small_enough(materialized(crowded.select("group"), "crowded-groups")), "group"), "crowded-lines")
+
+
+def _pivot_pairs(crowded: DataFrame, turn: int) -> DataFrame:
+    """Each of the ``crowded`` lines with a few lines of its group that are in other components."""
+    drawn = F.array(*(F.min(F.struct(F.xxhash64("line", F.lit(turn * PIVOTS + k)).alias("draw"), "line", "component"))
+                      for k in range(PIVOTS)))
+    pivots = (crowded.groupBy("group").agg(drawn.alias("pivots")).select("group", F.explode("pivots").alias("pivot"))
+              .select("group", F.col("pivot.line").alias("leader"), F.col("pivot.component").alias("leader_component")))
+    return (crowded.join(small_enough(materialized(pivots, "pivots")), "group").where("component != leader_component")
             .select("line", "leader", "component", "leader_component").distinct())
 
 
+def _with_hashes(sketches: DataFrame, contents: DataFrame, lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """The ``sketches``, those of ``lines`` with the ``hashes`` of all their shingles unless these take too much room."""
+    chosen = contents.join(small_enough(lines), "line").where(F.length("content") <= MOST_HASHES)
+    hashes = chosen.select("line", F.array_distinct(F.transform(_shingles(F.col("content"), shingle_chars), lambda x: F.hash(x))).alias("hashes"))
+    return sketches.join(materialized(hashes, "line-hashes"), "line", "left")
+
+
+def _may_share_enough(similarity: float) -> Column:
+    """Whether two lines share enough hashes to be similar, or one has none. Equal hashes of unlike shingles only add to them."""
+    shared = F.size(F.array_intersect("hashes", "other_hashes"))
+    return F.col("hashes").isNull() | F.col("other_hashes").isNull() | (
+        shared >= similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6)
+
+
+def _pairs_left(candidates: DataFrame, components: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Every two lines of a group that are in different components and may be similar, with these components."""
+    mixed = _mixed_lines(candidates, components)
+    known = sketches.join(mixed.groupBy("line").agg(F.collect_set("group").alias("groups")), "line")
+    parts = materialized(in_blocks(mixed, ["group"], "line", BLOCK_LINES).join(known, "line"), "line-blocks")
+    # A part is few bytes but many pairs, so parts stay in separate tasks.
+    parts = parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group", "low", "high")
+    other = parts.select("group", "low", "high", F.col("line").alias("leader"), F.col("block").alias("leader_block"),
+                         F.col("component").alias("leader_component"),
+                         *(F.col(c).alias(f"other_{c}") for c in known.columns if c != "line"))
+    # Lines of one block meet in the block's own part, others where their blocks meet. Two lines may share many groups.
+    apart = (F.expr("component < leader_component AND (low = high OR block != leader_block)") & _may_be_alike(similarity)
+             & (F.col("group") == F.array_min(F.array_intersect("groups", "other_groups"))))
+    if "hashes" in known.columns:
+        apart &= _may_share_enough(similarity)
+    return parts.join(other, ["group", "low", "high"]).where(apart).select("line", "leader", "component", "leader_component").distinct()
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``components`` of lines after ``links`` between them (``component`` and ``leader_component``)."""
+    merged = materialized(connected_components(links, "component", "leader_component")
+                          .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")
+    # A line without links so far is its own component.
+    single = merged.select(F.col("component").alias("line"), "component").join(components, "line", "left_anti")
+    return materialized(components.unionByName(single).join(small_enough(merged), "component", "left")
+                        .select("line", F.coalesce("merged", "component").alias("component")), "joined-lines")
+
+
+def _all_joined(candidates: DataFrame, components: DataFrame, sketches: DataFrame, contents: DataFrame,
+                shingle_chars: int, similarity: float) -> DataFrame:
+    """The ``components`` after all lines of a group that are in different ones were compared.
+
+    In a large group of similar lines nearly every pair would be a link, and one for each line is
+    enough. So lines of such groups are compared with a few others at a time, as long as that joins
+    many. Then all pairs that are left are compared.
+    """
+    def linked(pairs: DataFrame) -> DataFrame:
+        return materialized(_links(pairs, contents, shingle_chars, similarity).select("component", "leader_component").distinct(), "further-links")
+
+    turn, joins_many = 0, True
+    while not (crowded := _crowded_lines(_mixed_lines(candidates, components))).isEmpty() and joins_many:
+        links = linked(_possible(_pivot_pairs(crowded, turn), sketches, similarity))
+        joins_many = links.count() * 50 > crowded.count()
+        components, turn = _merged(components, links), turn + 1
+    if not crowded.isEmpty():
+        sketches = _with_hashes(sketches, contents, materialized(crowded.select("line").distinct(), "crowded"), shingle_chars)
+    return _merged(components, linked(_pairs_left(candidates, components, sketches, similarity)))
+
+
 def _mostly_once(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``lines`` without further copies of the most repeated ones.
 
@@ -184,14 +263,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     links = _links(_possible(pairs, sketches, similarity), contents, shingle_chars, similarity).select("leader", "line")
     joined = materialized(connected_components(links, "leader", "line")
                           .select(F.col("id").alias("line"), "component"), "line-components")
-    more = materialized(_links(_pairs_left(pairs, joined, sketches, similarity), contents, shingle_chars, similarity)
-                        .select("component", "leader_component").distinct(), "further-links")
-    merged = materialized(connected_components(more, "component", "leader_component")
-                          .select(F.col("id").alias("component"), F.col("component").alias("merged")), "merged-components")
-    # A line without links so far is its own component.
-    single = merged.select(F.col("component").alias("line"), "component").join(joined, "line", "left_anti")
-    joined = materialized(joined.unionByName(single).join(small_enough(merged), "component", "left")
-                          .select("line", F.coalesce("merged", "component").alias("component")), "joined-lines")
+    joined = _all_joined(pairs, joined, sketches, contents, shingle_chars, similarity)
     grouped = distinct.join(small_enough(joined), "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = (grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"))
             .where("copies > 1").drop("copies"))

@@ -21,6 +21,7 @@ from relkit.llm.source_mix import mix_sources
 from relkit.llm.url_rules import Automaton, Rule, judge_urls
 from relkit.llm.vector_links import linked_vectors
 from relkit.llm.warc import read_archives, records, write_archives
+from relkit.sources.workspace import materialized
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -214,6 +215,23 @@ def test_unlike_lines_with_a_common_phrase_make_no_pairs(spark):
     assert line_dedup._pairs_left(group, apart, line_dedup._sketches(contents, 5), 0.8).count() == 0
 
 
+def test_many_lines_just_below_the_similarity_make_few_pairs(spark, monkeypatch):
+    phrase = " ".join(made_up_words(50, 60))
+    lines = [f"{phrase} {' '.join(made_up_words(100 + k, 10))}" for k in range(200)]
+    pairs = []
+
+    def counted(df, label, **options):
+        table = materialized(df, label, **options)
+        if label == "possible-pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialized", counted)
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert drop_repeated_lines(documents).where("dropped_lines > 0").count() == 0
+    assert sum(pairs) < 50 * len(lines)
+
+
 def test_more_lines_take_longer_bands():
     shapes = [line_dedup.band_shape(10 ** power, 0.8) for power in range(9)]
     assert shapes[0] == (20, 5) and [rows for _, rows in shapes] == sorted(rows for _, rows in shapes) and shapes[8][1] == 8
